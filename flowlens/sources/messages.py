@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.variants import json_fields, json_kind, json_number
 from flowlens.schemas import LABEL_KEY, STREAM_NUMERIC_FIELDS, snake
 
 RECORD_KEY = ["kafka_partition", "kafka_offset"]
@@ -26,13 +25,42 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(RECORD_KEY)
 
 
-def parsed_columns(fields: Column) -> list[Column]:
-    """The 39 numeric stream fields (doubles, snake-case names), the label and parse_ok."""
-    cols = [json_number(fields, k).alias(snake(k)) for k in STREAM_NUMERIC_FIELDS]
-    label = F.try_element_at(fields, F.lit(LABEL_KEY))
-    cols.append(F.when(json_kind(label) == "STRING", F.try_variant_get(label, "$", "string")).alias("label"))
-    cols.append(fields.isNotNull().alias("parse_ok"))
-    return cols
+_TYPED_SCHEMA = ", ".join(
+    [f"`{k}` double" for k in STREAM_NUMERIC_FIELDS] + [f"`{LABEL_KEY}` string", "_corrupt_record string"])
+
+# A key whose value is a JSON string: '"key" : "'.
+_QUOTED_KEY = r'"([^"\\]*)"\s*:\s*"'
+
+
+def typed_fields(value: Column) -> Column:
+    """Struct of the 39 stream fields as doubles, the label and ``_corrupt_record``.
+
+    Spark's JSON reader maps numbers and the bare NaN / Infinity tokens straight to
+    doubles.  A quoted value in a double field marks the row in ``_corrupt_record``
+    (the other fields are still read); syntax errors leave every field null.
+    """
+    return F.from_json(value, _TYPED_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"})
+
+
+def quoted_keys(value: Column, corrupt: Column | None = None) -> Column:
+    """Keys whose value is a JSON string, by one regular-expression pass over the text.
+
+    Given the typed reader's ``corrupt`` marker the pass is skipped (null result) for
+    rows where no quoted value can have been read as a number: the typed reader flags
+    any other quoted text in a double field, and otherwise only the special strings
+    'NaN' / 'Infinity' / 'INF' convert.  That keeps the regex off nearly every row.
+    """
+    found = F.regexp_extract_all(value, F.lit(_QUOTED_KEY), 1)
+    if corrupt is None:
+        return found
+    maybe = corrupt.isNotNull() | value.contains('NaN"') | value.contains('Infinity"') | value.contains('INF"')
+    return F.when(maybe, found)
+
+
+def is_object(value: Column, corrupt: Column) -> Column:
+    """True when the text is a JSON object.  The full schemaless parse runs only for rows the
+    typed reader flagged, which are few."""
+    return F.when(corrupt.isNull(), F.lit(True)).otherwise(F.from_json(value, "map<string,string>").isNotNull())
 
 
 def parse_flows(messages: DataFrame) -> DataFrame:
@@ -41,9 +69,16 @@ def parse_flows(messages: DataFrame) -> DataFrame:
     JSON numbers and the bare NaN / Infinity tokens give doubles; quoted text, null or
     an absent key give null.  Malformed text gives all-null fields and parse_ok false;
     any object, even ``{}``, gives parse_ok true.  Works on batch and streaming frames.
+    The JSON is parsed once (a projection of its own) and each field is then read
+    from the struct.
     """
-    fields = json_fields("value")
-    return messages.select(*RECORD_COLUMNS, *parsed_columns(fields))
+    value = F.col("value")
+    step = messages.select(*RECORD_COLUMNS, "value", typed_fields(value).alias("_t"))
+    step = step.withColumn("_q", quoted_keys(value, F.col("_t._corrupt_record")))
+    cols = [F.when(F.col("_q").isNull() | ~F.array_contains("_q", k), F.col("_t")[k]).alias(snake(k))
+            for k in STREAM_NUMERIC_FIELDS]
+    return step.select(*RECORD_COLUMNS, *cols, F.col("_t")[LABEL_KEY].alias("label"),
+                       is_object(value, F.col("_t._corrupt_record")).alias("parse_ok"))
 
 
 def land_flows(messages: DataFrame) -> DataFrame:
