@@ -51,3 +51,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for a job's intermediate table."""
     return os.path.join(checkpoint_root(spark), name)
+
+
+def ship_by_value(*modules) -> None:
+    """Send the named library modules to Python workers inside the pickled task.
+
+    Worker-side code (Arrow batch functions) then needs no copy of this library on
+    the executors' import path.
+    """
+    from pyspark import cloudpickle
+
+    for m in modules:
+        try:
+            cloudpickle.register_pickle_by_value(m)
+        except (ValueError, TypeError):
+            pass
