@@ -96,7 +96,11 @@ def column_extrema(df: DataFrame) -> DataFrame:
 
 
 def column_quality_report(df: DataFrame) -> DataFrame:
-    """present, missing, infinite, distinct (non-missing, NaN excluded), min and max per column."""
+    """present, missing, infinite, distinct (non-missing, NaN excluded), min and max per column.
+
+    Distinct counts are computed in long form - (column, value text) pairs de-duplicated
+    once and counted per column - instead of one distinct aggregate per column.
+    """
     fields = df.schema.fields
     exprs = [F.count(F.lit(1)).alias("_rows")]
     for i, f in enumerate(fields):
@@ -105,14 +109,27 @@ def column_quality_report(df: DataFrame) -> DataFrame:
         inf = (F.count_if(F.col(f.name).isin(float("inf"), float("-inf"))) if _is_float(f.dataType)
                else F.lit(0).cast("bigint"))
         exprs += [F.count_if(~miss).alias(f"p{i}"), F.count_if(miss).alias(f"m{i}"), inf.alias(f"i{i}"),
-                  F.count_distinct(c).alias(f"d{i}"), F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
+                  F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
     agg = df.agg(*exprs)
     rows = [F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("type"),
                      F.col(f"p{i}").alias("present"), F.col(f"m{i}").alias("missing"),
-                     F.col(f"i{i}").alias("infinite"), F.col(f"d{i}").alias("distinct"),
+                     F.col(f"i{i}").alias("infinite"),
                      F.col(f"lo{i}").cast("string").alias("min_value"), F.col(f"hi{i}").cast("string").alias("max_value"))
             for i, f in enumerate(fields)]
-    return agg.select(F.explode(F.array(*rows)).alias("_c")).select("_c.*")
+    stats = agg.select(F.explode(F.array(*rows)).alias("_c")).select("_c.*")
+
+    def as_text(f):
+        c = F.col(f.name)
+        if _is_float(f.dataType):
+            c = F.when(F.isnan(c), None).when(c == 0, F.lit(0.0)).otherwise(c)
+        return c.cast("string")
+    names = [f.name for f in fields]
+    text = df.select(*[as_text(f).alias(f.name) for f in fields])
+    distinct = text.unpivot([], names, "column_name", "v").filter(F.col("v").isNotNull()).distinct() \
+        .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct"))
+    out = stats.join(distinct, "column_name", "left")
+    return out.select("column_name", "type", "present", "missing", "infinite",
+                      F.coalesce("distinct", F.lit(0)).cast("bigint").alias("distinct"), "min_value", "max_value")
 
 
 def attack_flag_text(label: str = "label") -> F.Column:
