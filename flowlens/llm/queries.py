@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, substring_dedup
+from . import decontamination, near_dedup, substring_dedup, token_counts
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
@@ -22,3 +22,14 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: the group of documents that share four fifths of its four-word shingles."""
+    return near_dedup.near_duplicates(read_table(spark, tables, "documents"), shingle_words=4)
+
+
+def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: size in bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
+    counted = token_counts.count_tokens(read_table(spark, tables, "documents"), keep=["doc_id"])
+    return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
