@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, near_dedup, substring_dedup, token_counts
+from . import decontamination, near_dedup, quality_rules, substring_dedup, token_counts
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
@@ -33,3 +33,9 @@ def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: size in bytes and tokens, and whether it exceeds a context of 1,024 tokens."""
     counted = token_counts.count_tokens(read_table(spark, tables, "documents"), keep=["doc_id"])
     return counted.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: the statistics that quality rules test, and whether the rules keep it."""
+    judged = quality_rules.judge(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
