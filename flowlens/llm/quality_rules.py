@@ -20,7 +20,7 @@ from .shared import shared_table
 BLANKS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
-BINS = 64                       # thresholds tried per statistic
+BINS = 32                       # quantiles of each class that propose thresholds, per statistic
 MAX_RULES, MAX_CONDITIONS = 12, 4
 LEAST_PRECISION = 0.95          # of a rule on rows held back from its growing
 LEAST_SUPPORT = 5               # low-quality documents that a rule must find while growing
@@ -87,10 +87,14 @@ def every(conditions: list[Condition]) -> Column:
 
 def learn(labelled: DataFrame) -> list[list[Condition]]:
     """Rules, in order, that find rows with ``quality`` 0 among ``labelled`` (FEATURES, quality, held_back)."""
-    edges = labelled.agg(*[F.percentile_approx(f, [k / BINS for k in range(1, BINS)], 10_000).alias(f) for f in FEATURES]).first()
-    if edges[0] is None:
+    steps = [k / BINS for k in range(BINS + 1)]
+    found = labelled.groupBy("quality").agg(*[F.percentile_approx(f, steps, 10_000).alias(f) for f in FEATURES]).collect()
+    if len(found) < 2:
         return []
-    edges = {f: sorted(set(edges[f])) for f in FEATURES}
+    edges = {}
+    for f in FEATURES:
+        values = sorted({v for r in found for v in r[f]})
+        edges[f] = sorted({*values, *[(a + b) / 2 for a, b in zip(values, values[1:])]})    # halfway leaves a margin
     place = lambda f: F.size(F.filter(F.lit(edges[f]), lambda e: e <= F.col(f)))
     rows = shared_table(labelled.select("quality", "held_back", *FEATURES, F.array(*[
         F.struct(F.lit(f).alias("feature"), place(f).alias("bin")) for f in FEATURES]).alias("bins")), "labelled")
