@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, near_dedup, quality_rules, substring_dedup, token_counts
+from . import decontamination, line_dedup, near_dedup, quality_rules, substring_dedup, token_counts, url_filter
+
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+UNWANTED_HOST_WORDS = ["ads", "adult", "bets", "casino", "pills", "spam"]
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
@@ -39,3 +42,15 @@ def rule_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: the statistics that quality rules test, and whether the rules keep it."""
     judged = quality_rules.judge(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
+
+
+def boilerplate_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: its text without lines that over a tenth of its source's documents hold."""
+    return line_dedup.drop_boilerplate(read_table(spark, tables, "documents")).select("doc_id", "text", "n_lines", "n_dropped")
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per page: host, path and whether to use it, by path rules and else by a list of unwanted hosts."""
+    pages = read_table(spark, tables, "pages").select("page_id", "url")
+    judged = url_filter.judge_urls(pages, URL_RULES, url_filter.hosts_named(pages, UNWANTED_HOST_WORDS))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
