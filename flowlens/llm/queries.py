@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, line_dedup, near_dedup, quality_rules, substring_dedup, token_counts, url_filter
+from . import (
+    decontamination,
+    line_dedup,
+    near_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    substring_dedup,
+    token_counts,
+    url_filter,
+)
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 UNWANTED_HOST_WORDS = ["ads", "adult", "bets", "casino", "pills", "spam"]
@@ -54,3 +64,19 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     pages = read_table(spark, tables, "pages").select("page_id", "url")
     judged = url_filter.judge_urls(pages, URL_RULES, url_filter.hosts_named(pages, UNWANTED_HOST_WORDS))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: probability of good quality, learned from good and unlabelled documents."""
+    return quality_classifier.score_quality(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Per piece of a document: the training sequence of 2,048 tokens that it goes to, and where."""
+    return packing.pack(packing_input(read_table(spark, tables, "documents")))
+
+
+def packing_input(docs: DataFrame) -> DataFrame:
+    """Token counts, with copies of a text (but for case and white space) as one cluster."""
+    same = F.xxhash64(F.lower(F.regexp_replace("text", "[\\x20\\x09-\\x0D]+", " ")))
+    return token_counts.count_tokens(docs.withColumn("cluster", same), keep=["doc_id", "source", "cluster"])
