@@ -21,7 +21,7 @@ from .shared import add_columns, shared_table, text_column
 from .words import words_of
 
 SAMPLE_ROWS = 20_000            # most rows of each kind that the model is fitted on
-HIDDEN, STEPS, BATCH, RATE = 16, 1500, 1024, 0.01
+HIDDEN, STEPS, BATCH, RATE, DECAY = 16, 1500, 1024, 0.01, 1e-3
 KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?'\"", b"!", b"|", b"#*$%&<>@=+_~^\\/", b"()[]{}", b"\n"]
 
 
@@ -92,7 +92,7 @@ def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 7) -
         back = slope[:, None] * weights[2] * (1 - hidden ** 2)
         slopes = [x.T @ back, back.sum(0), hidden.T @ slope, slope.sum(keepdims=True)]
         for k, d in enumerate(slopes):
-            d = d + 1e-4 * weights[k]
+            d = d + DECAY * weights[k]
             mean[k] = 0.9 * mean[k] + 0.1 * d
             square[k] = 0.999 * square[k] + 0.001 * d * d
             weights[k] -= RATE * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from . import (
     decontamination,
+    html_text,
     line_dedup,
     near_dedup,
     packing,
@@ -80,3 +81,8 @@ def packing_input(docs: DataFrame) -> DataFrame:
     """Token counts, with copies of a text (but for case and white space) as one cluster."""
     same = F.xxhash64(F.lower(F.regexp_replace("text", "[\\x20\\x09-\\x0D]+", " ")))
     return token_counts.count_tokens(docs.withColumn("cluster", same), keep=["doc_id", "source", "cluster"])
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Per page: the main text of its html."""
+    return html_text.extract_text(read_table(spark, tables, "pages"), keep=["page_id", "url"])
