@@ -21,8 +21,9 @@ from .shared import add_columns, tasks, text_column
 from .words import WORD_BASE, covered, run_hashes_at, sliding_min, words_of
 
 SEED_WORDS = 5
-UNIT_WORDS = 1 << 20            # words compared within a task before anything is sent
-BUCKET_BYTES = 16 << 20         # text whose windows one receiving task compares
+UNIT_WORDS = 1 << 19            # words compared within a task before anything is sent
+BUCKET_BYTES = 4 << 20          # text whose windows one receiving task compares
+SENT_BYTES = 7                  # of a window's fingerprint; with its bucket they tell as much as all eight
 SENT = "bucket int, doc_id long, version long, kind int, ids binary, counts binary, places binary, windows binary"
 
 
@@ -121,7 +122,7 @@ def _unit(parts: list[tuple], buckets: int) -> Iterator[pa.RecordBatch]:
         heads = a + cuts[:-1]
         steps = np.diff(p[a:b], prepend=np.int32(0))        # mostly ones, which compress well
         rows.append((int(k[a]), None, None, 0, np.stack([i[heads], v[heads]]).tobytes(),
-                     np.diff(cuts).astype(np.int32).tobytes(), steps.tobytes(), w[a:b].tobytes()))
+                     np.diff(cuts).astype(np.int32).tobytes(), steps.tobytes(), w[a:b].view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES].tobytes()))
     names = ["bucket", "doc_id", "version", "kind", "ids", "counts", "places", "windows"]
     types = [pa.int32(), pa.int64(), pa.int64(), pa.int32(), *[pa.binary()] * 4]
     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
@@ -138,7 +139,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.filter(pa.compute.equal(batch.column(3), 0)).to_pylist():
             i, v = np.frombuffer(row["ids"], np.int64).reshape(2, -1)
             n = np.frombuffer(row["counts"], np.int32)
-            parts.append((np.frombuffer(row["windows"], np.uint64), np.repeat(i, n), np.repeat(v, n),
+            windows = np.zeros((int(n.sum()), 8), np.uint8)
+            windows[:, :SENT_BYTES] = np.frombuffer(row["windows"], np.uint8).reshape(-1, SENT_BYTES)
+            parts.append((windows.view(np.uint64).ravel(), np.repeat(i, n), np.repeat(v, n),
                           np.cumsum(np.frombuffer(row["places"], np.int32), dtype=np.int32)))
     if not parts:
         return
