@@ -2,9 +2,10 @@
 
 One hash per shingle fills 128 bins; an empty bin borrows from a bin that a fixed random sequence names.
 Documents that agree on all four bins of a band share a bucket.  In a bucket only star-shaped candidates
-are made: each document with the bucket's first one and with its few most similar others, so pairs grow
-with documents, not with their square.  Full shingle sets confirm each candidate.  Rounds go on between
-groups that share a bucket but aren't linked yet, until one finds no further link.
+are made, one for each document: with the bucket's first one, so pairs grow with documents, not with
+their square.  Full shingle sets confirm each candidate.  Where groups share a bucket but aren't linked
+yet, further rounds try each document's most similar, then second most similar other group member and so
+on, until ``IDLE_ROUNDS`` in a row find no further link.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from .words import LOWER, WORD_BASE, Words, mix, run_hashes_at, words_of
 BINS, ROWS = 128, 4
 BANDS = BINS // ROWS
 SLICE = 1024                    # members of a bucket compared side by side; more are dealt to several tasks
-PARTNERS = 3                    # most similar others that a document is tried with, per bucket and round
+IDLE_ROUNDS = 2
 DONORS = (mix(np.arange(BINS * 4096, dtype=np.uint64) + np.uint64(1)) % np.uint64(BINS)).astype(np.int64).reshape(4096, BINS)
 
 
@@ -87,8 +88,12 @@ def sketch(docs: DataFrame, length: int) -> DataFrame:
     return add_columns(docs, "n_shingles long, set_one long, set_two long, bands array<long>, bins binary", make, ["doc_id"])
 
 
-def candidates(members: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) worth confirming among ``members`` (bucket, slice, doc_id, component, n_shingles, bins)."""
+def candidates(members: DataFrame, similarity: float, turn: int) -> DataFrame:
+    """Pairs (a, b) worth confirming among ``members`` (bucket, slice, doc_id, component, n_shingles, bins).
+
+    Turn 0 links to the first member of a bucket, or to the most similar one where the first is too different;
+    turn k to the k-th most similar one.  Members of one component aren't paired.
+    """
     def pairs(part: list[np.ndarray]) -> Iterator[np.ndarray]:
         ids, group, n, bins = part
         alike = np.empty((len(ids), len(ids)), np.float32)
@@ -97,13 +102,17 @@ def candidates(members: DataFrame, similarity: float) -> DataFrame:
         # an estimate from few shingles is rough: allow four standard deviations
         least = similarity - 4 * np.sqrt(similarity * (1 - similarity) / np.clip(n, 1, BINS))
         alike[(group[:, None] == group[None]) | (alike < np.minimum(least[:, None], least[None]))] = -1
-        first = int(np.argmin(ids))
-        row = np.flatnonzero(alike[:, first] >= 0)
-        yield np.stack([ids[row], np.full(len(row), ids[first])], 1)
-        top = min(PARTNERS, len(ids) - 1)
-        best = np.argpartition(-alike, top - 1, 1)[:, :top]
-        row, k = np.nonzero(np.take_along_axis(alike, best, 1) >= 0)
-        yield np.stack([ids[row], ids[best[row, k]]], 1)
+        rows = np.arange(len(ids))
+        if turn == 0:
+            other = np.full(len(ids), int(np.argmin(ids)))
+            far = alike[rows, other] < 0
+            other[far] = alike[far].argmax(1)
+        elif turn < len(ids):
+            other = np.argpartition(-alike, turn - 1, 1)[:, turn - 1]
+        else:
+            return
+        near = alike[rows, other] >= 0
+        yield np.stack([ids[near], ids[other[near]]], 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list = []
@@ -178,7 +187,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "bucket", F.expr(f"cast(pmod(xxhash64(doc_id, bucket), ceil(size / {SLICE})) as int)").alias("slice"),
         "doc_id", "n_shingles", "bins"), "members")
     links = tried = groups = None
-    while True:
+    turn = idle = 0
+    while idle < IDLE_ROUNDS:
         if groups is None:
             now = members.withColumn("component", F.col("doc_id"))
         else:
@@ -186,14 +196,17 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                 "component", F.coalesce("component", "doc_id"))
             mixed = named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
             now = named.join(small_side(mixed.select("bucket")), "bucket", "left_semi")
-        pairs = candidates(now.select("bucket", "slice", "doc_id", "component", "n_shingles", "bins"), percent / 100)
+        pairs = candidates(now.select("bucket", "slice", "doc_id", "component", "n_shingles", "bins"), percent / 100, turn)
         if tried is not None:
             pairs = pairs.join(small_side(tried), ["a", "b"], "left_anti")
         pairs = shared_table(pairs, "pairs")
         new = shared_table(confirmed(pairs, docs, shingle_words, percent), "confirmed")
-        if new.isEmpty():
-            break
+        turn += 1
         tried = pairs if tried is None else tried.union(pairs)
+        if new.isEmpty():
+            idle += 1
+            continue
+        idle = 0
         links = new if links is None else links.union(new)
         groups = components(links)
     named = classes.withColumn("component", F.col("first")) if groups is None else classes.join(
