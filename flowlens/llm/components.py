@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .shared import shared_table, small_side
+from .shared import BROADCAST_ROWS, shared_table, small_side
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,12 +16,13 @@ def components(links: DataFrame) -> DataFrame:
     """
     links = shared_table(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                          .where("a <> b").distinct(), "links")
+    few = F.broadcast if 2 * links.count() <= BROADCAST_ROWS else lambda df: df     # rounds never add links
     before = None
     while True:
         both = links.union(links.select("b", "a"))
-        least = small_side(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")))
+        least = few(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")))
         up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        least = small_side(up.groupBy("a").agg(F.min("b").alias("m")))
+        least = few(up.groupBy("a").agg(F.min("b").alias("m")))
         down = up.join(least, "a")
         links = shared_table(down.select(F.col("b").alias("a"), F.col("m").alias("b"))
                              .union(down.select("a", F.col("m").alias("b"))).where("a <> b").distinct(), "links")
@@ -30,3 +31,14 @@ def components(links: DataFrame) -> DataFrame:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 links.select("b", "b").distinct())
         before = now
+
+
+def join_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Components (node, component) after adding ``links`` (a, b) to those known; only whole groups are linked anew."""
+    ends = links.select("a", "b", F.explode(F.array("a", "b")).alias("node")).join(small_side(groups), "node", "left")
+    ends = ends.withColumn("component", F.coalesce("component", "node"))
+    between = ends.groupBy("a", "b").agg(F.max("component").alias("x"), F.min("component").alias("y"))
+    roots = components(between.select(F.col("x").alias("a"), F.col("y").alias("b")))
+    known = groups.union(ends.select("node", "component")).distinct()
+    return known.join(small_side(roots.select(F.col("node").alias("component"), F.col("component").alias("root"))), "component", "left").select(
+        "node", F.coalesce("root", "component").alias("component"))

@@ -4,8 +4,8 @@ One hash per shingle fills 128 bins; an empty bin borrows from a bin that a fixe
 Documents that agree on all four bins of a band share a bucket.  In a bucket only star-shaped candidates
 are made, one for each document: with the bucket's first one, so pairs grow with documents, not with
 their square.  Full shingle sets confirm each candidate.  Where groups share a bucket but aren't linked
-yet, further rounds try each document's most similar, then second most similar other group member and so
-on, until ``IDLE_ROUNDS`` in a row find no further link.
+yet, further rounds try each document with its two most similar members of other groups, then the next
+two and so on, until one finds no further link.
 """
 
 from __future__ import annotations
@@ -17,14 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import components
+from .components import components, join_groups
 from .shared import add_columns, shared_table, small_side, text_column
 from .words import LOWER, WORD_BASE, Words, mix, run_hashes_at, words_of
 
 BINS, ROWS = 128, 4
 BANDS = BINS // ROWS
 SLICE = 1024                    # members of a bucket compared side by side; more are dealt to several tasks
-IDLE_ROUNDS = 2
 DONORS = (mix(np.arange(BINS * 4096, dtype=np.uint64) + np.uint64(1)) % np.uint64(BINS)).astype(np.int64).reshape(4096, BINS)
 
 
@@ -92,7 +91,7 @@ def candidates(members: DataFrame, similarity: float, turn: int) -> DataFrame:
     """Pairs (a, b) worth confirming among ``members`` (bucket, slice, doc_id, component, n_shingles, bins).
 
     Turn 0 links to the first member of a bucket, or to the most similar one where the first is too different;
-    turn k to the k-th most similar one.  Members of one component aren't paired.
+    turn k to the k-th pair of most similar ones.  Members of one component aren't paired.
     """
     def pairs(part: list[np.ndarray]) -> Iterator[np.ndarray]:
         ids, group, n, bins = part
@@ -107,12 +106,12 @@ def candidates(members: DataFrame, similarity: float, turn: int) -> DataFrame:
             other = np.full(len(ids), int(np.argmin(ids)))
             far = alike[rows, other] < 0
             other[far] = alike[far].argmax(1)
-        elif turn < len(ids):
-            other = np.argpartition(-alike, turn - 1, 1)[:, turn - 1]
+            others = [other]
         else:
-            return
-        near = alike[rows, other] >= 0
-        yield np.stack([ids[near], ids[other[near]]], 1)
+            others = np.argsort(-alike, 1, kind="stable")[:, 2 * turn - 2:2 * turn].T
+        for other in others:
+            near = alike[rows, other] >= 0
+            yield np.stack([ids[near], ids[other[near]]], 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list = []
@@ -186,9 +185,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     members = shared_table(rows.join(small_side(crowded), "bucket").select(
         "bucket", F.expr(f"cast(pmod(xxhash64(doc_id, bucket), ceil(size / {SLICE})) as int)").alias("slice"),
         "doc_id", "n_shingles", "bins"), "members")
-    links = tried = groups = None
-    turn = idle = 0
-    while idle < IDLE_ROUNDS:
+    tried = groups = None
+    turn = 0
+    while True:
         if groups is None:
             now = members.withColumn("component", F.col("doc_id"))
         else:
@@ -201,14 +200,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             pairs = pairs.join(small_side(tried), ["a", "b"], "left_anti")
         pairs = shared_table(pairs, "pairs")
         new = shared_table(confirmed(pairs, docs, shingle_words, percent), "confirmed")
+        if new.isEmpty():
+            break
         turn += 1
         tried = pairs if tried is None else tried.union(pairs)
-        if new.isEmpty():
-            idle += 1
-            continue
-        idle = 0
-        links = new if links is None else links.union(new)
-        groups = components(links)
+        groups = shared_table(components(new) if groups is None else join_groups(groups, new), "groups")
     named = classes.withColumn("component", F.col("first")) if groups is None else classes.join(
         small_side(groups.withColumnRenamed("node", "first")), "first", "left").withColumn(
             "component", F.coalesce("component", "first"))
