@@ -27,12 +27,12 @@ LEAST_SUPPORT = 5               # low-quality documents that a rule must find wh
 
 # What rules may test: shares of a document's words or characters, so that length alone doesn't decide.
 FEATURES = {
-    "symbol_share": F.col("n_symbols") / F.greatest("word_chars", F.lit(1)),
-    "exclamation_share": F.col("n_exclamations") / F.greatest("word_chars", F.lit(1)),
-    "capital_share": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "dup_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "word_length": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
+    "symbol_share": "n_symbols / greatest(word_chars, 1)",
+    "exclamation_share": "n_exclamations / greatest(word_chars, 1)",
+    "capital_share": "n_capitals / greatest(word_chars, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
+    "word_length": "word_chars / greatest(n_words, 1)",
 }
 
 
@@ -81,6 +81,11 @@ class Condition:
         return f"{self.feature} {'>=' if self.at_least else '<'} {self.threshold:.4g}"
 
 
+def with_features(stats: DataFrame) -> DataFrame:
+    """Add the columns of FEATURES."""
+    return stats.withColumns({name: F.expr(share) for name, share in FEATURES.items()})
+
+
 def every(conditions: list[Condition]) -> Column:
     return reduce(lambda a, b: a & b, [c.column() for c in conditions], F.lit(True))
 
@@ -156,10 +161,10 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
     stats = stats.withColumn("base_failed", failed)
     taught = labels.where("quality in (0, 1)").select("doc_id", "quality")
-    rules = learn(stats.where(~F.col("base_failed")).withColumns(FEATURES).join(taught, "doc_id").select(
+    rules = learn(with_features(stats.where(~F.col("base_failed"))).join(taught, "doc_id").select(
         "quality", *FEATURES, (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("held_back")))
     name = F.lit(None).cast("string")
     for rule in reversed(rules):
         name = F.when(every(rule), " and ".join(map(str, rule))).otherwise(name)
-    return (stats.withColumns(FEATURES).withColumn("rule", name).drop(*FEATURES)
+    return (with_features(stats).withColumn("rule", name).drop(*FEATURES)
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
