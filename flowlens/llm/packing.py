@@ -6,6 +6,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .shared import shared_table
+
 GROUP_ROWS = 20_000             # documents that one task packs together
 PACKED = "doc_id long, piece int, first_token long, n_tokens long, sequence long, offset int"
 
@@ -55,6 +57,7 @@ def pack(docs: DataFrame, capacity: int = 2048) -> DataFrame:
     Documents without tokens (or with null n_tokens) have one row without a sequence.  A null source or
     cluster conflicts with nothing.  Repeated rows are packed each for itself.
     """
+    docs = shared_table(docs.select("doc_id", "n_tokens", "source", "cluster"), "sizes")     # token counts are dear
     groups = -(-docs.count() // GROUP_ROWS) or 1
 
     def one(rows: pd.DataFrame) -> pd.DataFrame:

@@ -32,6 +32,7 @@ STEP_BYTES = 1 << 20
 CHUNK = 256                     # characters whose maps are composed one after another
 MAX_STATES = 1 << 17            # compiled states kept by a worker; beyond it compilation starts afresh
 MAX_PIECES = 1 << 21            # counted pieces remembered by a worker
+MAX_PAIRS = 600_000             # neighbouring tokens remembered as apart or merging
 
 # Character classes of the splitter.  'c' stands for s, t, m and d, which end a contraction at once.
 CLASSES = ["end", "letter", "c", "r", "v", "l", "e", "digit", "space", "white", "'", "other"]
@@ -184,6 +185,8 @@ class Counter:
         if not left:
             return True
         if (left, right) not in self.apart:
+            if len(self.apart) >= MAX_PAIRS:
+                self.apart.clear()
             self.apart[left, right] = self.merge(left + right) == [left, right]
         return self.apart[left, right]
 
