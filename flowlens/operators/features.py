@@ -7,6 +7,8 @@ tables and streams.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,11 +72,11 @@ def stratified_split(df: DataFrame, weights=(0.70, 0.15, 0.15), by: F.Column | s
     cls = F.col(by) if isinstance(by, str) else (F.lit("all") if by is None else by)
     ranked = hash_rank(df.withColumn("_class", cls), "_class", seed)
     r, m = F.col("_rank"), F.col("_m")
-    n0 = F.floor(m * F.lit(float(weights[0])))
+    n0 = F.floor(m * F.lit(Decimal(str(weights[0]))))
     if len(weights) == 2:
         split = F.when(r < n0, "train").otherwise("test")
     else:
-        n1 = F.floor(m * F.lit(float(weights[1])))
+        n1 = F.floor(m * F.lit(Decimal(str(weights[1]))))
         split = F.when(r < n0, "train").when(r < n0 + n1, "validation").otherwise("test")
     return ranked.withColumn("new_split", split).drop("_h", "_rank", "_m", "_class")
 
@@ -83,8 +85,8 @@ def one_class_split(df: DataFrame, seed: int = 42) -> DataFrame:
     """80% of benign rows train, the rest validation (also emitted as test), plus 20% of attacks as test."""
     ranked = hash_rank(df.withColumn("benign", contains_benign("label")), "benign", seed)
     r, m = F.col("_rank"), F.col("_m")
-    cut_benign = F.floor(m * F.lit(0.8))
-    cut_attack = F.floor(m * F.lit(0.2))
+    cut_benign = F.floor(m * F.lit(Decimal("0.8")))
+    cut_attack = F.floor(m * F.lit(Decimal("0.2")))
     splits = F.when(F.col("benign") & (r < cut_benign), F.array(F.lit("train"))) \
         .when(F.col("benign"), F.array(F.lit("validation"), F.lit("test"))) \
         .when(r < cut_attack, F.array(F.lit("test"))) \

@@ -34,7 +34,7 @@ def equal_width_histogram(long: DataFrame, groups: list[str], value: str = "x",
         .select(*[F.col(c).alias(ek[c]) for c in edge_groups], "_lo", "_hi")
     on_bounds = [F.col(c).eqNullSafe(F.col(ek[c])) for c in edge_groups]
     nb = int(bins)
-    joined = clean.join(bounds, on_bounds, "inner").select(*groups, "_x", "_lo", "_hi")
+    joined = clean.join(F.broadcast(bounds), on_bounds, "inner").select(*groups, "_x", "_lo", "_hi")
     w = (F.col("_hi") - F.col("_lo")) / F.lit(nb)
     raw = F.floor((F.col("_x") - F.col("_lo")) / w).cast("int")
     b0 = F.least(F.greatest(raw, F.lit(0)), F.lit(nb - 1))

@@ -81,14 +81,19 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], by: list
         for j, _ in enumerate(probs):
             lo, hi = bound(i, 2 * j), bound(i, 2 * j + 1)
             second.append(F.count_if(x < lo).alias(f"below{i}_{j}"))
-            second.append(F.sort_array(F.collect_list(F.when((x >= lo) & (x <= hi), x))).alias(f"band{i}_{j}"))
+            # only values strictly inside the band are gathered; a value that repeats often is one of its edges
+            second.append(F.sort_array(F.collect_list(F.when((x > lo) & (x < hi), x))).alias(f"band{i}_{j}"))
+            second.append(F.count_if(x == lo).alias(f"at_lo{i}_{j}"))
+            second.append(F.count_if((x == hi) & (hi > lo)).alias(f"at_hi{i}_{j}"))
+            second.append(F.first(lo).alias(f"lo{i}_{j}"))
+            second.append(F.first(hi).alias(f"hi{i}_{j}"))
             # the neighbours outside the band absorb the bracket's rounding of ranks
             second.append(F.max(F.when(x < lo, x)).alias(f"pred{i}_{j}"))
             second.append(F.min(F.when(x > hi, x)).alias(f"succ{i}_{j}"))
         second.append(count_of(i).alias(f"n{i}"))
     if by:
         joined = df.select(*by, *cols).join(
-            bounds, [F.col(c).eqNullSafe(F.col(f"_k{k}")) for k, c in enumerate(by)], "inner") \
+            F.broadcast(bounds), [F.col(c).eqNullSafe(F.col(f"_k{k}")) for k, c in enumerate(by)], "inner") \
             .select(*by, *cols, *[f"b{i}" for i in range(len(cols))], *[f"n{i}" for i in range(len(cols))])
         banded = joined.groupBy(*by).agg(*second)
     else:
@@ -104,13 +109,16 @@ def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], by: list
             r_hi = F.ceil(pos).cast("bigint")
             frac = pos - r_lo.cast("double")
             pred, succ = F.col(f"pred{i}_{j}"), F.col(f"succ{i}_{j}")
-            band = F.concat(F.when(pred.isNotNull(), F.array(pred)).otherwise(F.array().cast("array<double>")),
-                            F.col(f"band{i}_{j}"),
-                            F.when(succ.isNotNull(), F.array(succ)).otherwise(F.array().cast("array<double>")))
-            below = F.col(f"below{i}_{j}") - F.when(pred.isNotNull(), 1).otherwise(0)
-            i_lo, i_hi = (r_lo - below + 1).cast("int"), (r_hi - below + 1).cast("int")
-            v_lo = F.when(i_lo >= 1, F.try_element_at(band, i_lo))
-            v_hi = F.when(i_hi >= 1, F.try_element_at(band, i_hi))
+            below, band = F.col(f"below{i}_{j}"), F.col(f"band{i}_{j}")
+            inner = below + F.col(f"at_lo{i}_{j}")
+            upper = inner + F.size(band)
+
+            def at(rank):
+                return (F.when(rank < below, pred).when(rank < inner, F.col(f"lo{i}_{j}"))
+                        .when(rank < upper, F.get(band, (rank - inner).cast("int")))
+                        .when(rank < upper + F.col(f"at_hi{i}_{j}"), F.col(f"hi{i}_{j}")).otherwise(succ))
+
+            v_lo, v_hi = at(r_lo), at(r_hi)
             q = F.when(n > 0, v_lo + (v_hi - v_lo) * frac)
             qs.append(q.alias(f"q{j}"))
         named = [F.lit(c).alias(name_col)] if name_col else []

@@ -41,19 +41,25 @@ def _percentile(df: DataFrame, col: str, q: float):
     return r["q0"]
 
 
+def _with_time_to_live(flows: DataFrame) -> DataFrame:
+    """Research flows hold the time to live under the name ``duration``."""
+    return flows if "time_to_live" in flows.columns else flows.withColumn("time_to_live", F.col("duration"))
+
+
 def default_mse_detector(flows: DataFrame, names: list[str] | None = None, q: float = 0.95) -> Detector:
     """Standard scaling of the model inputs fitted on benign training flows, g = 0, and the
     threshold at the q-quantile of benign validation errors."""
     names = list(names or MODEL_INPUTS)
-    cols = [snake(n) for n in names]
-    present = [c for c in cols if c in flows.columns]
+    flows = _with_time_to_live(flows)
+    cols = present = [c for c in map(snake, names) if c in flows.columns]
     fitted = flows.filter((F.col("split") == "train") & (F.col("label") == RESEARCH_BENIGN))
     st = {r["feature"]: r for r in standard_scale_stats(fitted, present).collect()}
     center = [float(st[c]["mean"] or 0.0) if c in st else 0.0 for c in cols]
     scale = [float(st[c]["scale"]) if c in st else 1.0 for c in cols]
     det = Detector(cols, center, scale, threshold=float("inf"), kind="mse")
     val = score_frame(flows.filter((F.col("split") == "validation") & contains_benign("label")), det)
-    det.threshold = float(_percentile(val, "error", q) or float("inf"))
+    cut = _percentile(val, "error", q)
+    det.threshold = float("inf") if cut is None else float(cut)
     return det
 
 
@@ -61,20 +67,21 @@ def default_mae_detector(flows: DataFrame, names: list[str] | None = None, q: fl
     """Min-max scaling of the model inputs fitted on training flows, g = 0, threshold at the
     q-quantile of benign validation mean absolute errors."""
     names = list(names or MODEL_INPUTS)
-    cols = [snake(n) for n in names]
-    present = [c for c in cols if c in flows.columns]
+    flows = _with_time_to_live(flows)
+    cols = present = [c for c in map(snake, names) if c in flows.columns]
     st = {r["feature"]: r for r in minmax_stats(flows.filter(F.col("split") == "train"), present).collect()}
     center = [float(st[c]["min"]) if c in st else 0.0 for c in cols]
     scale = [float(st[c]["range"]) if c in st else 1.0 for c in cols]
     det = Detector(cols, center, scale, threshold=float("inf"), kind="mae")
     val = score_frame(flows.filter((F.col("split") == "validation") & contains_benign("label")), det,
                       nonfinite="zero")
-    det.threshold = float(_percentile(val, "error", q) or float("inf"))
+    cut = _percentile(val, "error", q)
+    det.threshold = float("inf") if cut is None else float(cut)
     return det
 
 
 def score_flows(flows: DataFrame, det: Detector) -> DataFrame:
-    scored = score_frame(flows.filter(F.col("split") == "test"), det)
+    scored = score_frame(_with_time_to_live(flows).filter(F.col("split") == "test"), det)
     attack = F.when(contains_benign("label"), 0).otherwise(1)
     return scored.select("flow_id", "label", attack.alias("attack"), "error", "flagged")
 

@@ -74,10 +74,13 @@ def start_mae_scoring(spark: SparkSession, source: str, store: str, detector: De
 def start_window_stats(spark: SparkSession, source: str, target: str, every: str = "10 seconds",
                        delay: str = "10 seconds", checkpoint: str | None = None,
                        available_now: bool = True) -> StreamingQuery:
-    """A second stream with its own checkpoint: windowed statistics, each window emitted once (append)."""
+    """A second stream with its own checkpoint: windowed statistics, each window emitted once (append).
+
+    ``source`` holds each record once, as the landed table does: removing replays here would also drop late
+    rows whose window is still open.
+    """
     flows = parse_flows(read_topic(spark, source))
-    unique = flows.withWatermark("msg_ts", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
-    stats = window_stats(unique, every)
+    stats = window_stats(flows.withWatermark("msg_ts", delay), every)
     w = stats.writeStream.outputMode("append").format("parquet").option("path", target) \
         .option("checkpointLocation", stream_checkpoint(spark, "window_stats", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
