@@ -26,9 +26,8 @@ DRIFT_SCHEMA = "key string, position bigint, point_time timestamp, mean_before d
 class AdaptiveWindow:
     """The detector state of one series."""
 
-    def __init__(self, delta: float = 0.01, max_window: int | None = None):
+    def __init__(self, delta: float = 0.01):
         self.delta = delta
-        self.max_window = max_window
         self.values: list[float] = []
         self.prefix = [0.0]
 
@@ -36,9 +35,6 @@ class AdaptiveWindow:
         """Append a value; return (mean_before, mean_after) when a drift is detected, else None."""
         self.values.append(value)
         self.prefix.append(self.prefix[-1] + value)
-        if self.max_window is not None and len(self.values) > self.max_window:
-            self.values = self.values[-self.max_window:]
-            self.prefix = [0.0, *np.cumsum(self.values).tolist()]
         w = len(self.values)
         if w < 2:
             return None
@@ -60,7 +56,7 @@ class AdaptiveWindow:
 
 
 def detect_drift(df: DataFrame, key: str, value: str, order: list[str], time_col: str = "point_time",
-                 delta: float = 0.01, max_window: int | None = None) -> DataFrame:
+                 delta: float = 0.01) -> DataFrame:
     """Drift reports per key: (key, position, time, mean_before, mean_after).
 
     ``order`` sorts each key's series; positions are 0-based within the series.
@@ -76,7 +72,7 @@ def detect_drift(df: DataFrame, key: str, value: str, order: list[str], time_col
             out = []
             for k, t, v in zip(pdf["key"].tolist(), pdf["point_time"].tolist(), pdf["v"].tolist()):
                 if k != current:
-                    current, det, pos = k, AdaptiveWindow(delta, max_window), 0
+                    current, det, pos = k, AdaptiveWindow(delta), 0
                 hit = det.update(float(v))
                 if hit is not None:
                     out.append((k, pos, t, hit[0], hit[1]))

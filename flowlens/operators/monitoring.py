@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from flowlens.functions.protocols import dashboard_protocol_name
 from flowlens.operators.histogram import equal_width_histogram
 from flowlens.operators.timeseries import aggregate_window, clip_window, window_start_micros
-from flowlens.schemas import STREAM_BENIGN
-from flowlens.sources.store import duration_micros, recent, score_points, traffic_points
+from flowlens.schemas import STREAM_BENIGN, TRAFFIC_MEASUREMENT
+from flowlens.sources.store import (
+    STORE_COLUMNS, duration_micros, recent, resolve_now, score_points, to_micros, traffic_points,
+)
 
 TRAFFIC_KEY_COLUMNS = ["point_time", "field", "value", "label", "protocol", "predicted_anomaly"]
 SCORE_KEY_COLUMNS = ["point_time", "field", "value"]
 
 
-
 def _flagged():
     return F.col("predicted_anomaly") == "true"
 
@@ -174,6 +175,11 @@ def top_errors(store: DataFrame, now=None, k: int = 10) -> DataFrame:
 # -- score points ---------------------------------------------------------------------------
 
 def system_health(store: DataFrame, now=None, lookback="2m") -> DataFrame:
+    """The latest score of the last minutes; no row if the scorer has been silent.
+
+    ``now`` defaults to the latest point of the whole store, so that other sources' points show the silence.
+    """
+    now = resolve_now(store, now)
     rows = score_range(store, now, lookback, field="anomaly")[0]
     latest = rows.orderBy(F.desc("point_time"), F.desc("value")).limit(1)
     return latest.select("point_time", F.col("value").alias("anomaly"),
@@ -224,3 +230,16 @@ def recent_anomalies(store: DataFrame, now=None, lookback="6h", k: int = 50) ->
 def attack_frequency(store: DataFrame, now=None, lookback="24h", every="5m") -> DataFrame:
     rows, start, stop = score_range(store, now, lookback, field="anomaly")
     return _filled_counts(rows.filter(F.col("value") == 1), every, start, stop)
+
+
+# -- forensic points ------------------------------------------------------------------------
+
+def failing_devices(store: DataFrame, start=None, stop=None) -> DataFrame:
+    """Flagged forensic events per device type, most first; ``start`` and ``stop`` bound the time range."""
+    rows = store.filter((F.col("measurement") == TRAFFIC_MEASUREMENT) & (F.col("field") == "is_anomaly") & (F.col("value") == 1))
+    if start is not None:
+        rows = rows.filter(F.unix_micros("point_time") >= to_micros(start))
+    if stop is not None:
+        rows = rows.filter(F.unix_micros("point_time") < to_micros(stop))
+    return (rows.select(*STORE_COLUMNS).distinct().groupBy(F.col("device_type").alias("device"))
+            .agg(F.count("*").alias("total_anomalies")).orderBy(F.desc("total_anomalies"), "device"))

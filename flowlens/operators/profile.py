@@ -144,12 +144,9 @@ def label_counts(df: DataFrame) -> DataFrame:
     """
     base = df.select(F.col("label"), attack_flag_text("label").alias("attack"),
                      protocol_name("protocol_type").alias("protocol"))
-    combos = base.groupBy("label", "attack", "protocol").agg(F.count(F.lit(1)).alias("n")).persist()
-    parts = []
-    for dim, col in (("label", "label"), ("attack", "attack"), ("protocol", "protocol")):
-        parts.append(combos.groupBy(F.col(col).alias("value")).agg(F.sum("n").alias("rows"))
-                     .select(F.lit(dim).alias("dimension"), "value", "rows"))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    combos = base.groupBy("label", "attack", "protocol").agg(F.count(F.lit(1)).alias("n"))
+    out = combos.unpivot("n", ["label", "attack", "protocol"], "dimension", "value") \
+        .groupBy("dimension", "value").agg(F.sum("n").alias("rows"))
     total = F.sum("rows").over(Window.partitionBy("dimension"))
     return out.select("dimension", "value", F.col("rows").cast("bigint").alias("rows"),
                       (F.col("rows") / total).alias("share")) \
@@ -220,9 +217,10 @@ def iqr_outlier_counts(df: DataFrame, cols: list[str] | None = None, accuracy: i
     cols = cols or numeric_features(df)
     clean = df.select(*[finite_or_null(c).alias(c) for c in cols])
     qs = {r["feature"]: r for r in feature_quantiles(clean, cols, [0.25, 0.75], accuracy=accuracy).collect()}
+    nothing = {"q0": None, "q1": None, "n": 0}      # a feature without finite values
     exprs = []
     for i, c in enumerate(cols):
-        q1, q3 = qs[c]["q0"], qs[c]["q1"]
+        q1, q3 = (qs.get(c, nothing)[q] for q in ("q0", "q1"))
         if q1 is None:
             exprs.append(F.lit(0).cast("bigint").alias(f"o{i}"))
             continue
@@ -231,7 +229,7 @@ def iqr_outlier_counts(df: DataFrame, cols: list[str] | None = None, accuracy: i
     agg = clean.agg(*exprs).first()
     rows = []
     for i, c in enumerate(cols):
-        q1, q3, n = qs[c]["q0"], qs[c]["q1"], qs[c]["n"]
+        q1, q3, n = (qs.get(c, nothing)[q] for q in ("q0", "q1", "n"))
         lo = None if q1 is None else q1 - 1.5 * (q3 - q1)
         hi = None if q1 is None else q3 + 1.5 * (q3 - q1)
         o = int(agg[f"o{i}"])
@@ -249,6 +247,19 @@ def exact_f2(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
                       .cast("decimal(38,0)").alias("f2"))
 
 
+def estimate_f2(df: DataFrame, keys: list[str] | None = None, k: int = 20, seed: int = 42) -> DataFrame:
+    """The second frequency moment estimated by ``k`` sums of random signs, without counting any key.
+
+    In each round a seeded hash gives every distinct key +1 or -1; the squared sum over all rows has the
+    moment as its mean.  The error shrinks with the square root of ``k``.
+    """
+    parts = [x for c in keys or ["header_length", "protocol_type"] for x in (F.col(c), F.col(c).isNull())]
+    sign = lambda i: 1 - 2 * F.getbit(F.xxhash64(F.lit(seed), F.lit(i), *parts), F.lit(40))
+    sums = df.agg(F.array(*[F.coalesce(F.sum(sign(i)), F.lit(0)).cast("double") for i in range(k)]).alias("sums"))
+    total = F.aggregate("sums", F.lit(0.0), lambda a, x: a + x * x)
+    return sums.select(F.lit(k).alias("k"), (total / k).alias("estimate"))
+
+
 def split_summary(df: DataFrame) -> DataFrame:
     per = df.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), F.count_if(contains_benign("label")).alias("benign"))
     total = F.sum("rows").over(Window.partitionBy())

@@ -88,6 +88,10 @@ def attack_frequency(spark: SparkSession, tables: str, now=None) -> DataFrame:
     return m.attack_frequency(store_points(spark, tables), now)
 
 
+def failing_devices(spark: SparkSession, tables: str, start=None, stop=None) -> DataFrame:
+    return m.failing_devices(store_points(spark, tables), start, stop)
+
+
 # -- the same results in SQL (views named after the tables), used by the tests ---------------
 
 _TRAFFIC = """traffic AS (SELECT DISTINCT point_time, field, value, label, protocol, predicted_anomaly
@@ -186,9 +190,17 @@ SELECT row_number() OVER (ORDER BY value DESC, point_time, label NULLS FIRST, pr
        point_time, value, label, protocol, predicted_anomaly
 FROM r WHERE field = 'reconstruction_error' ORDER BY rank LIMIT 10"""
 
-SYSTEM_HEALTH_SQL = _scores("anomaly", "2 MINUTE") + """
+SYSTEM_HEALTH_SQL = """
 SELECT point_time, value AS anomaly, CASE WHEN value = 1 THEN 'Anomaly Detected' ELSE 'Healthy' END AS status
-FROM r ORDER BY point_time DESC, value DESC LIMIT 1"""
+FROM store_points
+WHERE measurement = 'flow_scores' AND field = 'anomaly'
+  AND point_time >= (SELECT max(point_time) FROM store_points) + INTERVAL 1 MICROSECOND - INTERVAL 2 MINUTE
+ORDER BY point_time DESC, value DESC LIMIT 1"""
+
+FAILING_DEVICES_SQL = """
+SELECT device_type AS device, count(*)::BIGINT AS total_anomalies
+FROM (SELECT DISTINCT * FROM store_points WHERE measurement = 'flow_traffic' AND field = 'is_anomaly' AND value = 1)
+GROUP BY device_type"""
 
 SCORE_TREND_SQL = _scores("mae", "1 HOUR") + """
 SELECT point_time, value AS mae FROM r"""

@@ -105,6 +105,10 @@ def exact_f2(spark: SparkSession, tables: str) -> DataFrame:
     return prof.exact_f2(_flows(spark, tables))
 
 
+def estimate_f2(spark: SparkSession, tables: str, k: int = 20, seed: int = 42) -> DataFrame:
+    return prof.estimate_f2(_flows(spark, tables), k=k, seed=seed)
+
+
 def split_summary(spark: SparkSession, tables: str) -> DataFrame:
     return prof.split_summary(_flows(spark, tables))
 

@@ -35,10 +35,12 @@ def build_session(app: str = "flowlens", master: str | None = None, conf: dict |
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a local test session), a fresh private folder is
-    created and recorded in the session so later calls agree.
+    When the setting is absent in a local session, a fresh private folder is created and
+    recorded in the session so later calls agree.  On a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="flowlens-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)

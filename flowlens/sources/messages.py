@@ -58,9 +58,23 @@ def quoted_keys(value: Column, corrupt: Column | None = None) -> Column:
 
 
 def is_object(value: Column, corrupt: Column) -> Column:
-    """True when the text is a JSON object.  The full schemaless parse runs only for rows the
-    typed reader flagged, which are few."""
-    return F.when(corrupt.isNull(), F.lit(True)).otherwise(F.from_json(value, "map<string,string>").isNotNull())
+    """True when the text is one JSON object and nothing else.
+
+    Most rows show it by their first and only closing brace.  Others, and those that the typed reader
+    flagged, are parsed as the single element of an array, which also finds text after the object.
+    """
+    flat = corrupt.isNull() & value.startswith("{") & (F.instr(value, "}") == F.length(value))
+    alone = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<map<string,string>>")
+    return F.when(flat, F.lit(True)).otherwise(F.coalesce((F.size(alone) == 1) & value.rlike(r"\}\s*$"), F.lit(False)))
+
+
+# What the typed reader makes of a label that isn't a JSON string.
+_NOT_TEXT = r"^(-?[0-9].*|[\[{].*|true|false|NaN|[+-]?Infinity|[+-]INF)$"
+
+
+def label_text(value: Column, label: Column) -> Column:
+    """``label`` if the text holds it as a JSON string, else null; only labels that look otherwise are searched for."""
+    return F.when(~label.rlike(_NOT_TEXT) | F.array_contains(quoted_keys(value), LABEL_KEY), label)
 
 
 def parse_flows(messages: DataFrame) -> DataFrame:
@@ -75,10 +89,11 @@ def parse_flows(messages: DataFrame) -> DataFrame:
     value = F.col("value")
     step = messages.select(*RECORD_COLUMNS, "value", typed_fields(value).alias("_t"))
     step = step.withColumn("_q", quoted_keys(value, F.col("_t._corrupt_record")))
-    cols = [F.when(F.col("_q").isNull() | ~F.array_contains("_q", k), F.col("_t")[k]).alias(snake(k))
+    step = step.withColumn("parse_ok", is_object(value, F.col("_t._corrupt_record")))
+    ok = F.col("parse_ok")
+    cols = [F.when(ok & (F.col("_q").isNull() | ~F.array_contains("_q", k)), F.col("_t")[k]).alias(snake(k))
             for k in STREAM_NUMERIC_FIELDS]
-    return step.select(*RECORD_COLUMNS, *cols, F.col("_t")[LABEL_KEY].alias("label"),
-                       is_object(value, F.col("_t._corrupt_record")).alias("parse_ok"))
+    return step.select(*RECORD_COLUMNS, *cols, F.when(ok, label_text(value, F.col("_t")[LABEL_KEY])).alias("label"), ok)
 
 
 def land_flows(messages: DataFrame) -> DataFrame:

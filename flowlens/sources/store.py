@@ -24,6 +24,8 @@ STORE_SCHEMA_DDL = (
     "protocol string, predicted_anomaly string, device_ip string, device_type string, attack_label string"
 )
 
+SCORED_FIELDS = ["header_length", "time_to_live", "rate", "tot_sum", "avg", "std", "variance", "iat", "reconstruction_error"]
+
 MICROS = {"us": 1, "ms": 1000, "s": 1_000_000, "m": 60_000_000, "h": 3_600_000_000, "d": 86_400_000_000}
 
 
@@ -101,3 +103,13 @@ def recent(points: DataFrame, now=None, lookback="24h") -> tuple[DataFrame, int
     stop = resolve_now(points, now)
     start = None if stop is None else stop - duration_micros(lookback)
     return in_range(points, start, stop), start, stop
+
+
+def traffic_rows(scored: DataFrame, keep: list[str]) -> DataFrame:
+    """Scored flows (one row each) as rows of the store's traffic layout, after the ``keep`` columns."""
+    flows = scored.withColumns({"predicted_anomaly": F.col("predicted_anomaly").cast("string"),
+                                "measurement": F.lit(TRAFFIC_MEASUREMENT),
+                                **{c: F.lit(None).cast("string") for c in ("device_ip", "device_type", "attack_label")}})
+    same = [c for c in STORE_COLUMNS if c not in ("field", "value")]
+    long = flows.unpivot([*keep, *same], SCORED_FIELDS, "field", "value")
+    return long.filter(F.col("value").isNotNull()).select(*keep, *STORE_COLUMNS)

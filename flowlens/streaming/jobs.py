@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flowlens.operators.traffic_stats import window_stats
-from flowlens.operators.scoring import Detector
+from flowlens.operators.scoring import Detector, load_detector
 from flowlens.sources.forensic import forensic_points, validate_events
 from flowlens.sources.messages import MESSAGE_SCHEMA_DDL, RECORD_KEY, parse_flows
+from flowlens.sources.store import traffic_rows
 from flowlens.streaming.sinks import append_new, stream_checkpoint
 
 REQUEST_SCHEMA_DDL = "request_id bigint, received_at timestamp, client string, body string"
@@ -48,15 +49,21 @@ def start_landing(spark: SparkSession, source: str, target: str, checkpoint: str
     return _run(parsed, "landing", spark, handle, checkpoint, available_now)
 
 
-def start_live_scoring(spark: SparkSession, source: str, store: str, detector: Detector,
+def start_live_scoring(spark: SparkSession, source: str, store: str, detector: Detector | str,
                        checkpoint: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Score every record and append traffic points; the detector is checked before the stream starts."""
+    """Score every record and append it to the point store, in the layout that the dashboard queries read.
+
+    ``detector`` may name the folder of a saved one; it is checked before the stream starts.  The stored rows
+    also carry the record's partition and offset.
+    """
     from flowlens.plans.scoring import traffic_points_of
+    if isinstance(detector, str):
+        detector = load_detector(spark, detector)
     detector.check()
     points = traffic_points_of(parse_flows(read_topic(spark, source)), detector)
 
     def handle(batch, _batch_id):
-        append_new(batch, store, RECORD_KEY, "point_time")
+        append_new(batch, store, RECORD_KEY, "point_time", shape=lambda rows: traffic_rows(rows, [*RECORD_KEY, "date"]))
     return _run(points, "live_scoring", spark, handle, checkpoint, available_now)
 
 

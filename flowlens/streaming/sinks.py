@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +18,19 @@ def _exists(spark, path: str) -> bool:
     return fs.exists(p)
 
 
-def append_new(batch: DataFrame, path: str, key: list[str], time_col: str, date_col: str = "date") -> None:
-    """Append rows whose key is not yet stored, partitioned by the date of ``time_col``."""
+def append_new(batch: DataFrame, path: str, key: list[str], time_col: str, date_col: str = "date",
+               shape: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Append rows whose key is not yet stored, partitioned by the date of ``time_col``.
+
+    ``shape`` turns new rows into those to store, which keep the key and date columns.
+    """
     spark = batch.sparkSession
     rows = batch.dropDuplicates(key).withColumn(date_col, F.to_date(F.col(time_col)))
     if _exists(spark, path):
         dates = [r[0] for r in rows.select(date_col).distinct().collect()]
         stored = spark.read.parquet(path).filter(F.col(date_col).isin(dates)).select(*key)
         rows = rows.join(stored, key, "left_anti")
-    rows.write.mode("append").partitionBy(date_col).parquet(path)
+    shape(rows).write.mode("append").partitionBy(date_col).parquet(path)
 
 
 def stream_checkpoint(spark, name: str, checkpoint: str | None = None) -> str:

@@ -7,7 +7,7 @@ QUERIES = [
     "true_positive_rate", "total_anomalies", "false_alarm_share", "anomaly_rate", "normal_count",
     "max_error", "dashboard_kpis", "anomalies_by_protocol", "top_attack_types", "predictions_over_time",
     "anomaly_heatmap", "top_errors", "system_health", "score_trend", "anomaly_timeline",
-    "anomaly_rate_series", "traffic_volume", "recent_anomalies", "attack_frequency",
+    "anomaly_rate_series", "traffic_volume", "recent_anomalies", "attack_frequency", "failing_devices",
 ]
 
 

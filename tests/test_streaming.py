@@ -2,6 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from flowlens.operators.monitoring import top_attack_types
 from flowlens.operators.scoring import Detector
 from flowlens.plans.scoring import traffic_points_of
 from flowlens.sources.messages import RECORD_KEY, land_flows
@@ -41,9 +42,16 @@ def test_live_scoring_stream_equals_batch(spark, odd, tmp_path):
     det = _detector()
     jobs.start_live_scoring(spark, src, store, det, checkpoint=str(tmp_path / "ck")).awaitTermination()
     jobs.start_live_scoring(spark, src, store, det, checkpoint=str(tmp_path / "ck2")).awaitTermination()
-    got = spark.read.parquet(store).drop("date")
+    stored = spark.read.parquet(store)
     batch = traffic_points_of(land_flows(raw), det)
-    assert got.count() == batch.count()
+    assert stored.where("field = 'rate'").count() == batch.count()
+    assert stored.count() == stored.select(*RECORD_KEY, "field").distinct().count()
+    errors = stored.where("field = 'reconstruction_error'").select(*RECORD_KEY, F.col("value").alias("reconstruction_error"))
+    got = batch.select(*RECORD_KEY).join(errors, RECORD_KEY, "left")
+    last_day = F.col("point_time") > F.lit(batch.agg(F.max("point_time")).first()[0]) - F.expr("interval 24 hours")
+    flagged = batch.where(F.col("predicted_anomaly") & last_day).select("point_time", "label", "protocol", "rate").distinct()
+    assert {(r.label, r["count"]) for r in top_attack_types(stored, k=1000).collect()} == {
+        (r.label, r["count"]) for r in flagged.groupBy("label").count().collect()}
     a = {(r.kafka_partition, r.kafka_offset): r.reconstruction_error for r in got.collect()}
     b = {(r.kafka_partition, r.kafka_offset): r.reconstruction_error for r in batch.collect()}
     assert a.keys() == b.keys()
