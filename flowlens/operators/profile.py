@@ -198,18 +198,10 @@ def box_stats(df: DataFrame, cols: list[str] | None = None, by: F.Column | None
                        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_uf"))
     on = [F.col("class_value").eqNullSafe(F.col("_c")), F.col("feature") == F.col("_f")]
     j = long.join(fences, on).select("class_value", "feature", "x", "q1", "median", "q3", "_lf", "_uf")
-    w = j.groupBy("class_value", "feature", "q1", "median", "q3").agg(
-        F.min(F.when(F.col("x") >= F.col("_lf"), F.col("x"))).alias("whisker_lo"),
-        F.max(F.when(F.col("x") <= F.col("_uf"), F.col("x"))).alias("whisker_hi"))
-    # outliers need the whiskers: a second pass over the long values
-    wk = w.select(F.col("class_value").alias("_c"), F.col("feature").alias("_f"), "whisker_lo", "whisker_hi")
-    j2 = long.join(wk, on).select("class_value", "feature", "x", "whisker_lo", "whisker_hi")
-    o = j2.groupBy("class_value", "feature").agg(
-        F.count_if((F.col("x") < F.col("whisker_lo")) | (F.col("x") > F.col("whisker_hi"))).alias("outliers")) \
-        .select(F.col("class_value").alias("_c"), F.col("feature").alias("_f"), "outliers")
-    res = w.join(o, on, "left").select("feature", "class_value", "q1", "median", "q3", "whisker_lo", "whisker_hi",
-                                       F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
-    return res
+    low, high = F.col("x") < F.col("_lf"), F.col("x") > F.col("_uf")     # outside the fences is outside the whiskers
+    return j.groupBy("feature", "class_value", "q1", "median", "q3").agg(
+        F.min(F.when(~low, F.col("x"))).alias("whisker_lo"), F.max(F.when(~high, F.col("x"))).alias("whisker_hi"),
+        F.count_if(low | high).alias("outliers"))
 
 
 def iqr_outlier_counts(df: DataFrame, cols: list[str] | None = None, accuracy: int = 10_000) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -81,6 +82,18 @@ def test_outliers_of_a_feature_without_values(spark):
     assert out == {"a": (2.0, 1, 0.2), "b": (None, 0, None)}
 
 
+def test_box_statistics(spark):
+    values = {"benign": [1.0, 2.0, 2.5, 3.0, 4.0, 50.0, -40.0], "flood": [7.0, 7.0, 7.0, 9.0]}
+    df = spark.createDataFrame([(label, v) for label, vs in values.items() for v in vs], "label string, x double")
+    out = {r.class_value: r for r in profile.box_stats(df, ["x"], by=F.col("label")).collect()}
+    for label, vs in values.items():
+        q1, median, q3 = np.quantile(vs, [0.25, 0.5, 0.75])
+        inside = [v for v in vs if q1 - 1.5 * (q3 - q1) <= v <= q3 + 1.5 * (q3 - q1)]
+        r = out[label]
+        assert (r.q1, r.median, r.q3) == pytest.approx((q1, median, q3))
+        assert (r.whisker_lo, r.whisker_hi, r.outliers) == (min(inside), max(inside), len(vs) - len(inside))
+
+
 def test_second_moment_estimate(spark):
     same = spark.createDataFrame([(None, 6.0)] * 30, "header_length double, protocol_type double")
     assert profile.estimate_f2(same).first().estimate == 900
