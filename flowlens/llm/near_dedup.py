@@ -3,7 +3,8 @@
 One hash per shingle fills 128 bins; an empty bin borrows from a bin that a fixed random sequence names.
 Documents that agree on all four bins of a band share a bucket.  In a bucket only star-shaped candidates
 are made, one for each document: with the bucket's first one, so pairs grow with documents, not with
-their square.  Full shingle sets confirm each candidate.  Where groups share a bucket but aren't linked
+their square.  A bit map of each set gives a lower bound on what two sets don't share, so most pairs below
+the similarity are never made; full shingle sets confirm the others.  Where groups share a bucket but aren't linked
 yet, further rounds try each document with its two most similar members of other groups, then the next
 two and so on, until one finds no further link.
 """
@@ -23,6 +24,7 @@ from .words import LOWER, WORD_BASE, Words, mix, run_hashes_at, words_of
 
 BINS, ROWS = 128, 4
 BANDS = BINS // ROWS
+PARITY_BITS = 1024
 SLICE = 1024                    # members of a bucket compared side by side; more are dealt to several tasks
 DONORS = (mix(np.arange(BINS * 4096, dtype=np.uint64) + np.uint64(1)) % np.uint64(BINS)).astype(np.int64).reshape(4096, BINS)
 
@@ -66,8 +68,21 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out
 
 
+def parities(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One bit map per text: each fingerprint flips one bit, so two maps differ in no more bits than the sets do."""
+    texts = len(bounds) - 1
+    owner = np.repeat(np.arange(texts), np.diff(bounds))
+    bit = (mix(hashes) % np.uint64(PARITY_BITS)).astype(np.int64)
+    out = np.zeros((texts, PARITY_BITS), bool)
+    for first in range(0, texts, 1024):
+        a, b = bounds[first], bounds[min(first + 1024, texts)]
+        flips = np.bincount((owner[a:b] - first) * PARITY_BITS + bit[a:b], minlength=min(1024, texts - first) * PARITY_BITS)
+        out[first:first + 1024] = (flips % 2).astype(bool).reshape(-1, PARITY_BITS)
+    return np.packbits(out, axis=1)
+
+
 def sketch(docs: DataFrame, length: int) -> DataFrame:
-    """Per document: shingle count, a fingerprint of the whole set, band keys and one byte of each bin."""
+    """Per document: shingle count, a fingerprint of the whole set, band keys, one byte of each bin, and the bit map."""
     def make(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list]]:
         for words in words_of(text_column(batch), letters=LOWER):
             hashes, bounds = shingles(words, length)
@@ -82,22 +97,28 @@ def sketch(docs: DataFrame, length: int) -> DataFrame:
             yield words.first_row, words.first_row + len(n), [
                 pa.array(n), pa.array(one), pa.array(two),
                 pa.FixedSizeListArray.from_arrays(pa.array(bands.ravel()), BANDS).cast(pa.list_(pa.int64())),
-                pa.array([row.tobytes() for row in (bins >> np.uint64(20)).astype(np.uint8)], pa.binary())]
+                pa.array([row.tobytes() for row in (bins >> np.uint64(20)).astype(np.uint8)], pa.binary()),
+                pa.array([row.tobytes() for row in parities(hashes, bounds)], pa.binary())]
 
-    return add_columns(docs, "n_shingles long, set_one long, set_two long, bands array<long>, bins binary", make, ["doc_id"])
+    return add_columns(docs, "n_shingles long, set_one long, set_two long, bands array<long>, bins binary, parity binary", make, ["doc_id"])
 
 
-def candidates(members: DataFrame, similarity: float, turn: int) -> DataFrame:
-    """Pairs (a, b) worth confirming among ``members`` (bucket, slice, doc_id, component, n_shingles, bins).
+def candidates(members: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs (a, b) worth confirming among ``members`` (bucket, slice, doc_id, component, n_shingles, bins,
+    parity).
 
     Turn 0 links to the first member of a bucket, or to the most similar one where the first is too different;
     turn k to the k-th pair of most similar ones.  Members of one component aren't paired.
     """
+    similarity = percent / 100
+
     def pairs(part: list[np.ndarray]) -> Iterator[np.ndarray]:
-        ids, group, n, bins = part
+        ids, group, n, bins, parity = part
         alike = np.empty((len(ids), len(ids)), np.float32)
         for k in range(0, len(ids), 64):
             alike[k:k + 64] = (bins[k:k + 64, None] == bins[None]).mean(2, dtype=np.float32)
+            apart = np.bitwise_count(parity[k:k + 64, None] ^ parity[None]).sum(2, dtype=np.int64)
+            alike[k:k + 64][(100 + percent) * apart > (100 - percent) * (n[k:k + 64, None] + n[None])] = -1
         # an estimate from few shingles is rough: allow four standard deviations
         least = similarity - 4 * np.sqrt(similarity * (1 - similarity) / np.clip(n, 1, BINS))
         alike[(group[:, None] == group[None]) | (alike < np.minimum(least[:, None], least[None]))] = -1
@@ -118,7 +139,8 @@ def candidates(members: DataFrame, similarity: float, turn: int) -> DataFrame:
         for batch in batches:
             bucket, piece, ids, group, n = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(5))
             bins = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8).reshape(-1, BINS)
-            now = [bucket, piece, ids, group, n, bins]
+            parity = np.frombuffer(b"".join(batch.column(6).to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64)
+            now = [bucket, piece, ids, group, n, bins, parity]
             held = [np.concatenate(x) for x in zip(held, now, strict=True)] if held else now
             change = np.flatnonzero((held[0][1:] != held[0][:-1]) | (held[1][1:] != held[1][:-1])) + 1
             if len(change):
@@ -178,13 +200,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     classes = shared_table(usable.groupBy(*whole).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "classes")
     copies = small_side(classes.where("copies > 1"))       # equal sets: the first stands for all
     single = usable.join(copies.select(*whole, "first"), whole, "left").where("first is null or first = doc_id").drop("first")
-    rows = single.select("doc_id", "n_shingles", "bins", F.explode("bands").alias("bucket"))
+    rows = single.select("doc_id", "n_shingles", "bins", "parity", F.explode("bands").alias("bucket"))
 
     bare = rows.select("bucket", "doc_id")
     crowded = shared_table(bare.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     members = shared_table(rows.join(small_side(crowded), "bucket").select(
         "bucket", F.expr(f"cast(pmod(xxhash64(doc_id, bucket), ceil(size / {SLICE})) as int)").alias("slice"),
-        "doc_id", "n_shingles", "bins"), "members")
+        "doc_id", "n_shingles", "bins", "parity"), "members")
     tried = groups = None
     turn = 0
     while True:
@@ -195,7 +217,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                 "component", F.coalesce("component", "doc_id"))
             mixed = named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
             now = named.join(small_side(mixed.select("bucket")), "bucket", "left_semi")
-        pairs = candidates(now.select("bucket", "slice", "doc_id", "component", "n_shingles", "bins"), percent / 100, turn)
+        pairs = candidates(now.select("bucket", "slice", "doc_id", "component", "n_shingles", "bins", "parity"), percent, turn)
         if tried is not None:
             pairs = pairs.join(small_side(tried), ["a", "b"], "left_anti")
         pairs = shared_table(pairs, "pairs")
