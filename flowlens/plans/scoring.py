@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.functions.numeric import contains_benign, finite_or_zero
+from flowlens.functions.numeric import contains_benign, finite_or_null, finite_or_zero
 from flowlens.functions.protocols import protocol_number
 from flowlens.operators import recipes
 from flowlens.operators.drift import detect_drift
 from flowlens.operators.features import minmax_stats, standard_scale_stats
 from flowlens.operators.quantiles import exact_quantiles
 from flowlens.operators.scoring import Detector, score_columns, score_frame
-from flowlens.schemas import MODEL_INPUTS, RESEARCH_BENIGN, STREAM_NUMERIC_FIELDS, score_field, snake
+from flowlens.schemas import MODEL_INPUTS, RESEARCH_BENIGN, STREAM_BENIGN, STREAM_NUMERIC_FIELDS, score_field, snake
 from flowlens.sources.messages import RECORD_KEY, land_flows
 from flowlens.sources.store import forensic_points
 from flowlens.sources.tables import flow_messages, flow_samples, store_points
@@ -131,3 +131,22 @@ def drift_watch(spark: SparkSession, tables: str, delta: float = 0.01) -> DataFr
     return out.withColumnRenamed("key", "device_ip")
 
 
+def input_shift(flows: DataFrame, live: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """Per model input, how far its mean over live benign records lies from that over benign training flows.
+
+    ``shift`` is in units of the training deviation.  An input far from 0 makes a detector flag everything.
+    """
+    cols = [snake(c) for c in names or MODEL_INPUTS]
+    flows = _with_time_to_live(flows)
+    fitted = flows.filter((F.col("split") == "train") & (F.col("label") == RESEARCH_BENIGN))
+    trained = standard_scale_stats(fitted, [c for c in cols if c in flows.columns])
+    benign = live.filter(F.col("label") == STREAM_BENIGN).select(*[finite_or_null(c).alias(c) for c in cols])
+    means = benign.agg(F.count("*").alias("n"), *[F.struct(F.count(c).alias("live_n"), F.avg(c).alias("live_mean")).alias(c) for c in cols])
+    rows = means.select("n", F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), f"{c}.live_n", f"{c}.live_mean") for c in cols])).alias("r")).select("n", "r.*")
+    return rows.join(F.broadcast(trained.select("feature", F.col("mean").alias("train_mean"), "scale")), "feature", "left").select(
+        "feature", "train_mean", "live_n", (F.col("n") - F.col("live_n")).alias("live_missing"), "live_mean",
+        ((F.col("live_mean") - F.col("train_mean")) / F.col("scale")).alias("shift"))
+
+
+def input_shift_report(spark: SparkSession, tables: str) -> DataFrame:
+    return input_shift(flow_samples(spark, tables), land_flows(flow_messages(spark, tables)))
