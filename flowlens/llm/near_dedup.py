@@ -5,8 +5,8 @@ Documents that agree on all four bins of a band share a bucket.  In a bucket onl
 are made, one for each document: with the bucket's first one, so pairs grow with documents, not with
 their square.  A bit map of each set gives a lower bound on what two sets don't share, so most pairs below
 the similarity are never made; full shingle sets confirm the others.  Where groups share a bucket but aren't linked
-yet, further rounds try each document with its two most similar members of other groups, then the next
-two and so on, until one finds no further link.
+yet, further rounds try each document with its two most similar members of other groups, then with eight and
+so on, until no bucket holds an untried pair of different groups that may be similar enough.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from .words import LOWER, WORD_BASE, Words, mix, run_hashes_at, words_of
 BINS, ROWS = 128, 4
 BANDS = BINS // ROWS
 PARITY_BITS = 1024
+STEP_PAIRS = 200_000            # pairs held before they are passed on
 SLICE = 1024                    # members of a bucket compared side by side; more are dealt to several tasks
 DONORS = (mix(np.arange(BINS * 4096, dtype=np.uint64) + np.uint64(1)) % np.uint64(BINS)).astype(np.int64).reshape(4096, BINS)
 
@@ -105,14 +106,16 @@ def sketch(docs: DataFrame, length: int) -> DataFrame:
 
 def candidates(members: DataFrame, percent: int, turn: int) -> DataFrame:
     """Pairs (a, b) worth confirming among ``members`` (bucket, slice, doc_id, component, n_shingles, bins,
-    parity).
+    parity), and a row with only ``bucket`` for each bucket that holds more of them.
 
     Turn 0 links to the first member of a bucket, or to the most similar one where the first is too different;
-    turn k to the k-th pair of most similar ones.  Members of one component aren't paired.
+    later turns to the 2, 8, 32 ... most similar ones.  Members of one component aren't paired.
     """
     similarity = percent / 100
+    most = 2 * 4 ** (turn - 1) if turn else 1
 
-    def pairs(part: list[np.ndarray]) -> Iterator[np.ndarray]:
+    def pairs(part: list[np.ndarray]) -> tuple[np.ndarray, bool]:
+        """Pairs of ids, and whether some member has more partners than ``most``."""
         ids, group, n, bins, parity = part
         alike = np.empty((len(ids), len(ids)), np.float32)
         for k in range(0, len(ids), 64):
@@ -122,17 +125,14 @@ def candidates(members: DataFrame, percent: int, turn: int) -> DataFrame:
         # an estimate from few shingles is rough: allow four standard deviations
         least = similarity - 4 * np.sqrt(similarity * (1 - similarity) / np.clip(n, 1, BINS))
         alike[(group[:, None] == group[None]) | (alike < np.minimum(least[:, None], least[None]))] = -1
-        rows = np.arange(len(ids))
         if turn == 0:
-            other = np.full(len(ids), int(np.argmin(ids)))
-            far = alike[rows, other] < 0
-            other[far] = alike[far].argmax(1)
-            others = [other]
+            first = int(np.argmin(ids))
+            others = np.where(alike[:, first] < 0, alike.argmax(1), first)[:, None]
         else:
-            others = np.argsort(-alike, 1, kind="stable")[:, 2 * turn - 2:2 * turn].T
-        for other in others:
-            near = alike[rows, other] >= 0
-            yield np.stack([ids[near], ids[other[near]]], 1)
+            others = np.argsort(-alike, 1, kind="stable")[:, :most]
+        row, k = np.nonzero(np.take_along_axis(alike, others, 1) >= 0)
+        both = np.sort(np.stack([ids[row], ids[others[row, k]]], 1), 1)
+        return both, bool(((alike >= 0).sum(1) > most).any())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list = []
@@ -150,14 +150,24 @@ def candidates(members: DataFrame, percent: int, turn: int) -> DataFrame:
             yield from emit(held, np.array([0, len(held[0])]))
 
     def emit(held: list, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        found = [p for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b - a > 1 for p in pairs([x[a:b] for x in held[2:]])]
-        if found:
-            both = np.sort(np.concatenate(found), 1)
-            both = np.unique(both, axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(both[:, 1]), pa.array(both[:, 0])], names=["a", "b"])
+        found, unfinished, size = [], [], 0
+        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+            if b - a > 1:
+                both, more = pairs([x[a:b] for x in held[2:]])
+                found.append(both)
+                size += len(both)
+                if more:
+                    unfinished.append(held[0][a])
+            if found and (size > STEP_PAIRS or b == cuts[-1]):
+                both = np.unique(np.concatenate(found), axis=0)
+                none = pa.nulls(len(unfinished), pa.int64())
+                yield pa.RecordBatch.from_arrays([
+                    pa.concat_arrays([pa.array(both[:, 1]), none]), pa.concat_arrays([pa.array(both[:, 0]), none]),
+                    pa.concat_arrays([pa.nulls(len(both), pa.int64()), pa.array(unfinished, pa.int64())])], names=["a", "b", "bucket"])
+                found, unfinished, size = [], [], 0
 
     return (members.repartition("bucket", "slice").sortWithinPartitions("bucket", "slice")
-            .mapInArrow(run, "a long, b long").distinct())
+            .mapInArrow(run, "a long, b long, bucket long").distinct())
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> DataFrame:
@@ -208,25 +218,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         "bucket", F.expr(f"cast(pmod(xxhash64(doc_id, bucket), ceil(size / {SLICE})) as int)").alias("slice"),
         "doc_id", "n_shingles", "bins", "parity"), "members")
     tried = groups = None
+    now = members.withColumn("component", F.col("doc_id"))
     turn = 0
     while True:
-        if groups is None:
-            now = members.withColumn("component", F.col("doc_id"))
-        else:
-            named = members.join(small_side(groups.withColumnRenamed("node", "doc_id")), "doc_id", "left").withColumn(
-                "component", F.coalesce("component", "doc_id"))
-            mixed = named.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-            now = named.join(small_side(mixed.select("bucket")), "bucket", "left_semi")
-        pairs = candidates(now.select("bucket", "slice", "doc_id", "component", "n_shingles", "bins", "parity"), percent, turn)
+        found = shared_table(candidates(now.select(
+            "bucket", "slice", "doc_id", "component", "n_shingles", "bins", "parity"), percent, turn), "candidates")
+        pairs = found.where("bucket is null").select("a", "b")
         if tried is not None:
-            pairs = pairs.join(small_side(tried), ["a", "b"], "left_anti")
-        pairs = shared_table(pairs, "pairs")
+            pairs = shared_table(pairs.join(small_side(tried), ["a", "b"], "left_anti"), "pairs")
         new = shared_table(confirmed(pairs, docs, shingle_words, percent), "confirmed")
-        if new.isEmpty():
+        if not new.isEmpty():
+            groups = shared_table(components(new) if groups is None else join_groups(groups, new), "groups")
+        unfinished = found.where("bucket is not null").select("bucket").distinct()
+        if unfinished.isEmpty():
+            break
+        now = members.join(small_side(unfinished), "bucket", "left_semi").withColumn("component", F.col("doc_id"))
+        if groups is not None:
+            now = now.drop("component").join(small_side(groups.withColumnRenamed("node", "doc_id")), "doc_id", "left").withColumn(
+                "component", F.coalesce("component", "doc_id"))
+        mixed = now.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+        now = shared_table(now.join(small_side(mixed.select("bucket")), "bucket", "left_semi"), "unfinished")
+        if now.isEmpty():
             break
-        turn += 1
         tried = pairs if tried is None else tried.union(pairs)
-        groups = shared_table(components(new) if groups is None else join_groups(groups, new), "groups")
+        turn += 1
     named = classes.withColumn("component", F.col("first")) if groups is None else classes.join(
         small_side(groups.withColumnRenamed("node", "first")), "first", "left").withColumn(
             "component", F.coalesce("component", "first"))

@@ -114,6 +114,38 @@ def test_near_duplicates_match_all_pairs(docs, rows, none):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+def family(random, n: int, words: int = 2000) -> list[list[str]]:
+    """Texts that share 0.75 to 0.79 of their runs with each other, and for every third one a partner at 0.80 to 0.82."""
+    common = [f"c{k}" for k in range(words)]
+    out = []
+    for k in range(n):
+        own = words * random.integers(135, 160) // 1000
+        out.append(common + [f"t{k}x{j}" for j in range(own)])
+        if k % 3 == 0:
+            out.append(out[-1][:words * 103 // 100] + [f"u{k}x{j}" for j in range(words * 12 // 100)])
+    return out
+
+
+def all_pairs(texts: list[list[str]]) -> dict[int, int]:
+    """Least number of each text's group, from every pair of sets of five-word runs."""
+    sets = [{tuple(w[j:j + 5]) for j in range(len(w) - 4)} for w in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                x, y = sorted((group[a], group[b]))
+                group = [x if g == y else g for g in group]
+    return dict(enumerate(group))
+
+
+def test_links_in_a_family_of_similar_texts(spark):
+    texts = family(np.random.default_rng(1), 60)
+    want = all_pairs(texts)
+    assert 10 < len(texts) - len(set(want.values())) < 30
+    df = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    assert {k: r["component_id"] for k, r in by_id(near_dedup.near_duplicates(df)).items()} == want
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(7, 7), (101, 100)]
     got = dict(components.components(spark.createDataFrame(links, "a long, b long")).collect())
