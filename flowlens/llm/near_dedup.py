@@ -6,7 +6,8 @@ are made, one for each document: with the bucket's first one, so pairs grow with
 their square.  A bit map of each set gives a lower bound on what two sets don't share, so most pairs below
 the similarity are never made; full shingle sets confirm the others.  Where groups share a bucket but aren't linked
 yet, further rounds try each document with its two most similar members of other groups, then with eight and
-so on, until no bucket holds an untried pair of different groups that may be similar enough.
+so on, until no bucket holds an untried pair of different groups that may be similar enough.  The members of a
+crowded bucket are dealt into slices: the first round looks inside each slice, the others compare slice with slice.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ BINS, ROWS = 128, 4
 BANDS = BINS // ROWS
 PARITY_BITS = 1024
 STEP_PAIRS = 200_000            # pairs held before they are passed on
-SLICE = 1024                    # members of a bucket compared side by side; more are dealt to several tasks
+SLICE = 1024                    # members of a bucket compared side by side; more are dealt into slices
 DONORS = (mix(np.arange(BINS * 4096, dtype=np.uint64) + np.uint64(1)) % np.uint64(BINS)).astype(np.int64).reshape(4096, BINS)
 
 
@@ -104,9 +105,35 @@ def sketch(docs: DataFrame, length: int) -> DataFrame:
     return add_columns(docs, "n_shingles long, set_one long, set_two long, bands array<long>, bins binary, parity binary", make, ["doc_id"])
 
 
+def blocks(members: DataFrame) -> DataFrame:
+    """``members`` with ``block`` and ``side``: members of different components in a bucket meet in some block.
+
+    A crowded bucket's slices meet two by two, one as side 1 and the other as side 2; where a slice meets itself,
+    and in other buckets, the side is 0.  A component of more than ``SLICE`` members has slices of its own, which
+    don't meet each other.
+    """
+    few = members.where(f"size <= {SLICE}").withColumns({"block": F.lit(0).cast("long"), "side": F.lit(0)})
+    many = members.where(f"size > {SLICE}")
+    if many.isEmpty():
+        return few
+    counts = shared_table(many.groupBy("bucket", "component").agg(F.count("*").alias("n")), "counts")
+    large = counts.where(f"n > {SLICE}").withColumn("owner", F.col("component"))
+    rest = counts.where(f"n <= {SLICE}").groupBy("bucket").agg(F.sum("n").alias("rest"))
+    number = F.expr(f"pmod(xxhash64(doc_id, bucket), ceil(coalesce(n, rest) / {SLICE}))")
+    dealt = (many.join(small_side(large), ["bucket", "component"], "left").join(small_side(rest), "bucket", "left")
+             .withColumn("slice", F.concat_ws(":", "owner", number)).drop("n", "rest"))
+    slices = shared_table(dealt.groupBy("bucket").agg(F.collect_set(F.struct("slice", "owner")).alias("slices")), "slices")
+    met = dealt.join(small_side(slices), "bucket").withColumn(
+        "other", F.explode(F.expr("filter(slices, x -> x.owner is null or owner is null or x.owner <> owner).slice")))
+    return few.unionByName(met.withColumns({
+        "block": F.xxhash64(F.least("slice", "other"), F.greatest("slice", "other")),
+        "side": F.when(F.col("slice") == F.col("other"), 0).when(F.col("slice") < F.col("other"), 1).otherwise(2),
+    }).select(few.columns))
+
+
 def candidates(members: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Pairs (a, b) worth confirming among ``members`` (bucket, slice, doc_id, component, n_shingles, bins,
-    parity), and a row with only ``bucket`` for each bucket that holds more of them.
+    """Pairs (a, b) worth confirming among ``members`` (bucket, block, doc_id, component, n_shingles, bins,
+    parity, side), and a row with only ``bucket`` for each bucket that holds more of them.
 
     Turn 0 links to the first member of a bucket, or to the most similar one where the first is too different;
     later turns to the 2, 8, 32 ... most similar ones.  Members of one component aren't paired.
@@ -116,31 +143,33 @@ def candidates(members: DataFrame, percent: int, turn: int) -> DataFrame:
 
     def pairs(part: list[np.ndarray]) -> tuple[np.ndarray, bool]:
         """Pairs of ids, and whether some member has more partners than ``most``."""
-        ids, group, n, bins, parity = part
-        alike = np.empty((len(ids), len(ids)), np.float32)
+        side = part[-1]
+        ids, group, n, bins, parity = (x[side != 2] for x in part[:-1])
+        ids_to, group_to, n_to, bins_to, parity_to = (x[side != 1] for x in part[:-1])
+        alike = np.empty((len(ids), len(ids_to)), np.float32)
         for k in range(0, len(ids), 64):
-            alike[k:k + 64] = (bins[k:k + 64, None] == bins[None]).mean(2, dtype=np.float32)
-            apart = np.bitwise_count(parity[k:k + 64, None] ^ parity[None]).sum(2, dtype=np.int64)
-            alike[k:k + 64][(100 + percent) * apart > (100 - percent) * (n[k:k + 64, None] + n[None])] = -1
+            alike[k:k + 64] = (bins[k:k + 64, None] == bins_to[None]).mean(2, dtype=np.float32)
+            apart = np.bitwise_count(parity[k:k + 64, None] ^ parity_to[None]).sum(2, dtype=np.int64)
+            alike[k:k + 64][(100 + percent) * apart > (100 - percent) * (n[k:k + 64, None] + n_to[None])] = -1
         # an estimate from few shingles is rough: allow four standard deviations
-        least = similarity - 4 * np.sqrt(similarity * (1 - similarity) / np.clip(n, 1, BINS))
-        alike[(group[:, None] == group[None]) | (alike < np.minimum(least[:, None], least[None]))] = -1
+        least, least_to = (similarity - 4 * np.sqrt(similarity * (1 - similarity) / np.clip(x, 1, BINS)) for x in (n, n_to))
+        alike[(group[:, None] == group_to[None]) | (alike < np.minimum(least[:, None], least_to[None]))] = -1
         if turn == 0:
-            first = int(np.argmin(ids))
+            first = int(np.argmin(ids_to))
             others = np.where(alike[:, first] < 0, alike.argmax(1), first)[:, None]
         else:
             others = np.argsort(-alike, 1, kind="stable")[:, :most]
         row, k = np.nonzero(np.take_along_axis(alike, others, 1) >= 0)
-        both = np.sort(np.stack([ids[row], ids[others[row, k]]], 1), 1)
+        both = np.sort(np.stack([ids[row], ids_to[others[row, k]]], 1), 1)
         return both, bool(((alike >= 0).sum(1) > most).any())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list = []
         for batch in batches:
-            bucket, piece, ids, group, n = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(5))
+            bucket, block, ids, group, n, side = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 1, 2, 3, 4, 7))
             bins = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint8).reshape(-1, BINS)
             parity = np.frombuffer(b"".join(batch.column(6).to_pylist()), np.uint64).reshape(-1, PARITY_BITS // 64)
-            now = [bucket, piece, ids, group, n, bins, parity]
+            now = [bucket, block, ids, group, n, bins, parity, side]
             held = [np.concatenate(x) for x in zip(held, now, strict=True)] if held else now
             change = np.flatnonzero((held[0][1:] != held[0][:-1]) | (held[1][1:] != held[1][:-1])) + 1
             if len(change):
@@ -166,7 +195,8 @@ def candidates(members: DataFrame, percent: int, turn: int) -> DataFrame:
                     pa.concat_arrays([pa.nulls(len(both), pa.int64()), pa.array(unfinished, pa.int64())])], names=["a", "b", "bucket"])
                 found, unfinished, size = [], [], 0
 
-    return (members.repartition("bucket", "slice").sortWithinPartitions("bucket", "slice")
+    return (members.select("bucket", "block", "doc_id", "component", "n_shingles", "bins", "parity", "side")
+            .repartition("bucket", "block").sortWithinPartitions("bucket", "block")
             .mapInArrow(run, "a long, b long, bucket long").distinct())
 
 
@@ -215,21 +245,22 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     bare = rows.select("bucket", "doc_id")
     crowded = shared_table(bare.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "buckets")
     members = shared_table(rows.join(small_side(crowded), "bucket").select(
-        "bucket", F.expr(f"cast(pmod(xxhash64(doc_id, bucket), ceil(size / {SLICE})) as int)").alias("slice"),
-        "doc_id", "n_shingles", "bins", "parity"), "members")
+        "bucket", "size", "doc_id", "n_shingles", "bins", "parity"), "members")
     tried = groups = None
-    now = members.withColumn("component", F.col("doc_id"))
+    now = members.withColumns({"component": F.col("doc_id"), "side": F.lit(0),
+                               "block": F.expr(f"pmod(xxhash64(doc_id, bucket), ceil(size / {SLICE}))")})
     turn = 0
     while True:
-        found = shared_table(candidates(now.select(
-            "bucket", "slice", "doc_id", "component", "n_shingles", "bins", "parity"), percent, turn), "candidates")
+        found = shared_table(candidates(now, percent, turn), "candidates")
         pairs = found.where("bucket is null").select("a", "b")
         if tried is not None:
             pairs = shared_table(pairs.join(small_side(tried), ["a", "b"], "left_anti"), "pairs")
         new = shared_table(confirmed(pairs, docs, shingle_words, percent), "confirmed")
         if not new.isEmpty():
             groups = shared_table(components(new) if groups is None else join_groups(groups, new), "groups")
-        unfinished = found.where("bucket is not null").select("bucket").distinct()
+        unfinished = found.where("bucket is not null").select("bucket")
+        if turn == 0:           # members of different slices haven't met yet
+            unfinished = unfinished.union(crowded.where(f"size > {SLICE}").select("bucket")).distinct()
         if unfinished.isEmpty():
             break
         now = members.join(small_side(unfinished), "bucket", "left_semi").withColumn("component", F.col("doc_id"))
@@ -240,6 +271,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         now = shared_table(now.join(small_side(mixed.select("bucket")), "bucket", "left_semi"), "unfinished")
         if now.isEmpty():
             break
+        now = blocks(now)
         tried = pairs if tried is None else tried.union(pairs)
         turn += 1
     named = classes.withColumn("component", F.col("first")) if groups is None else classes.join(

@@ -138,7 +138,9 @@ def all_pairs(texts: list[list[str]]) -> dict[int, int]:
     return dict(enumerate(group))
 
 
-def test_links_in_a_family_of_similar_texts(spark):
+@pytest.mark.parametrize("members", [1024, 24])
+def test_links_in_a_family_of_similar_texts(spark, members, monkeypatch):
+    monkeypatch.setattr(near_dedup, "SLICE", members)
     texts = family(np.random.default_rng(1), 60)
     want = all_pairs(texts)
     assert 10 < len(texts) - len(set(want.values())) < 30
