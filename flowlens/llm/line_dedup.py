@@ -9,11 +9,11 @@ from .quality_rules import BLANKS
 from .shared import small_side
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", max_share: float = 0.1, min_pages: int = 20) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", max_share: float = 0.1, min_pages: int = 3) -> DataFrame:
     """``docs`` without the lines that over ``max_share`` of their site's pages hold; adds n_lines, n_dropped.
 
     Lines are compared without blanks at their ends; a page counts once for each line.  A line on fewer than
-    ``min_pages`` pages is never boilerplate, so small sites keep their text.  Lines without a word stay.
+    ``min_pages`` pages is never boilerplate, so single pages stay whole.  Lines without a word stay.
 
     A site has at most (mean lines a page) / ``max_share`` such lines, which bounds what is looked up for a page.
     Pages without a site form one site.  Null texts stay null and count as pages.  Columns named n_lines or

@@ -175,6 +175,13 @@ def test_boilerplate_lines_go(spark, none):
     assert line_dedup.drop_boilerplate(none).count() == 0
 
 
+def test_boilerplate_of_small_sites_goes(spark):
+    rows = [(k, f"Menu\nown {k}" if k < 6 else f"own {k}", "a") for k in range(50)] + [
+        (100 + k, f"Home\nown {k}", "b") for k in range(5)] + [(200 + k, "Page\nText", "c") for k in range(1)]
+    got = by_id(line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert {k: r["text"] for k, r in got.items()} == {k: text if s == "c" else text.split("\n")[-1] for k, text, s in rows}
+
+
 def test_rule_statistics_and_learned_verdicts(spark, docs, rows, none):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     got = by_id(quality_rules.judge(docs, labels))
