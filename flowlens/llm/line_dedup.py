@@ -12,18 +12,20 @@ from .shared import small_side
 def drop_boilerplate(docs: DataFrame, site: str = "source", max_share: float = 0.1, min_pages: int = 3) -> DataFrame:
     """``docs`` without the lines that over ``max_share`` of their site's pages hold; adds n_lines, n_dropped.
 
-    Lines are compared without blanks at their ends; a page counts once for each line.  A line on fewer than
+    Lines are compared without blanks at their ends; a page counts once for each line, and
+    pages with the same lines count as one, so a text that many pages copy stays.  A line on fewer than
     ``min_pages`` pages is never boilerplate, so single pages stay whole.  Lines without a word stay.
 
     A site has at most (mean lines a page) / ``max_share`` such lines, which bounds what is looked up for a page.
-    Pages without a site form one site.  Null texts stay null and count as pages.  Columns named n_lines or
+    Pages without a site form one site.  Null texts stay null and count as one page.  Columns named n_lines or
     n_dropped are replaced.
     """
     docs = docs.withColumn("_site", F.coalesce(F.col(site).cast("string"), F.lit("")))
     keys = F.transform(F.split("text", "\n"), lambda x: F.xxhash64(F.btrim(x, F.lit(BLANKS))))
     blank = F.xxhash64(F.lit(""))
-    pages = docs.groupBy("_site").agg(F.count("*").alias("pages"))
-    lines = docs.select("_site", F.explode(F.array_distinct(keys)).alias("line")).where(F.col("line") != blank)
+    texts = docs.select("_site", keys.alias("lines")).distinct()
+    pages = texts.groupBy("_site").agg(F.count("*").alias("pages"))
+    lines = texts.select("_site", F.explode(F.array_distinct("lines")).alias("line")).where(F.col("line") != blank)
     common = lines.groupBy("_site", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_pages)
     boilerplate = (common.join(small_side(pages), "_site").where(F.col("n") > F.col("pages") * max_share)
                    .groupBy("_site").agg(F.collect_list("line").alias("_common")))

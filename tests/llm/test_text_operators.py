@@ -182,6 +182,12 @@ def test_boilerplate_of_small_sites_goes(spark):
     assert {k: r["text"] for k, r in got.items()} == {k: text if s == "c" else text.split("\n")[-1] for k, text, s in rows}
 
 
+def test_a_text_on_many_pages_keeps_its_lines(spark):
+    rows = [(k, "Menu\n" + ("A report\nthat many pages copy" if k % 3 == 0 else f"own {k}"), "a") for k in range(90)]
+    got = by_id(line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert {k: r["text"] for k, r in got.items()} == {k: text.removeprefix("Menu\n") for k, text, _ in rows}
+
+
 def test_rule_statistics_and_learned_verdicts(spark, docs, rows, none):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     got = by_id(quality_rules.judge(docs, labels))
