@@ -39,6 +39,11 @@ FURNITURE_NAMES = set("""ad ads advert adverts advertisement advertising banner
     sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget widgets""".split())
 MAIN_NAMES = set("article content main post story".split())
 
+# A block's reading lies between -6 and 4.  An element for the main content adds MAIN_HINT to it.  An element marked
+# as furniture costs FURNITURE_HINT once if it is content after all, and FURNITURE_TIE for each block told apart from
+# it, so a wrapper of two long paragraphs or of an article is content, and a menu in it is not.
+MAIN_HINT, FURNITURE_HINT, FURNITURE_TIE = 3.0, 5.0, 4.0
+
 
 @dataclass
 class Block:
@@ -46,7 +51,7 @@ class Block:
 
     text: str
     linked: int         # characters inside links
-    furniture: bool     # inside an element that frames pages or holds notices, adverts, forms or comments
+    furniture: int      # number of the nearest element around it, or 0, that frames pages or holds notices, adverts, forms or comments
     main: bool          # inside an element for the main content
     parent: int         # the element that it stands in
     depth: int
@@ -57,7 +62,7 @@ class Element:
     tag: str
     number: int
     unread: bool
-    furniture: bool
+    furniture: int
     main: bool
     link: bool
 
@@ -65,7 +70,7 @@ class Element:
 def blocks_of(html: str) -> list[Block]:
     """Text blocks of a page in order; forgiving about elements that are never or wrongly closed."""
     out: list[Block] = []
-    stack = [Element("", 0, False, False, False, False)]
+    stack = [Element("", 0, False, 0, False, False)]
     open_tags: Counter = Counter()
     parts: list[tuple[str, bool]] = []
     at = count = 0
@@ -124,7 +129,8 @@ def blocks_of(html: str) -> list[Block]:
         above, count = stack[-1], count + 1
         names = {w for m in NAMES.finditer(found[3] or found[6] or "") for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
         whole = tag in {"html", "body"} or tag in MAIN
-        furniture = above.furniture or tag in FURNITURE or tag == "header" and not above.main or bool(names & FURNITURE_NAMES) and not whole
+        marked = tag in FURNITURE or tag == "header" and not above.main or bool(names & FURNITURE_NAMES) and not whole
+        furniture = count if marked else above.furniture
         stack.append(Element(tag, count, above.unread or tag in UNREAD, furniture,
                              above.main or tag in MAIN or bool(names & MAIN_NAMES), above.link or tag == "a"))
         open_tags[tag] += 1
@@ -134,13 +140,10 @@ def blocks_of(html: str) -> list[Block]:
 
 def leaning(block: Block) -> float:
     """Cost of calling the block boilerplate, less that of calling it content."""
-    if block.furniture:
-        return -9.0
     links = min(1.0, block.linked / len(block.text))
-    if block.main:
-        return 5.0 - 2.0 * links
     words = block.text.count(" ") + 1
-    return min(words, 40) / 10 + (block.text[-1] in ".!?:;\"'”»…。") - 1.0 - 5.0 * links
+    reads = min(words, 40) / 10 + (block.text[-1] in ".!?:;\"'”»…。") - 1.0 - 5.0 * links
+    return reads + MAIN_HINT * block.main
 
 
 def ties(blocks: list[Block]) -> dict[tuple[int, int], float]:
@@ -207,7 +210,15 @@ def cut(leanings: list[float], edges: dict[tuple[int, int], float]) -> list[bool
 def main_text(html: str) -> str:
     """Content blocks of a page, one a line."""
     blocks = blocks_of(html)
-    return "\n".join(b.text for b, content in zip(blocks, cut([leaning(b) for b in blocks], ties(blocks)), strict=True) if content)
+    leanings, edges = [leaning(b) for b in blocks], ties(blocks)
+    marked: dict[int, int] = {}
+    for k, b in enumerate(blocks):
+        if b.furniture:
+            if b.furniture not in marked:
+                marked[b.furniture] = len(leanings)
+                leanings.append(-FURNITURE_HINT)
+            edges[k, marked[b.furniture]] = FURNITURE_TIE
+    return "\n".join(b.text for b, content in zip(blocks, cut(leanings, edges), strict=False) if content)
 
 
 def extract_text(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -257,6 +257,16 @@ def test_main_text(spark):
     assert got[2] == got[3] == "" and got[5] == "\n".join(["long text"] * 20_000)
 
 
+@pytest.mark.parametrize("page", [
+    "<form>{nav}{text}</form>", "<form>{nav}<article>{text}</article></form>",
+    "<div class='page has-sidebar'>{nav}{text}<div class=sidebar><a href=/x>More</a></div></div>",
+    "<article>{text}<ul><li><a href=/1>One more</a><li><a href=/2>Another</a><li><a href=/3>A third</a></ul></article>"])
+def test_prose_outweighs_its_wrapper_and_links_dont(page):
+    lines = ["The title", prose(1, 45) + ".", "A short one.", prose(2, 45) + "."]
+    nav = "<nav><a href=/>Home</a> <a href=/news>News</a></nav>"
+    assert html_text.main_text(page.format(nav=nav, text="".join(f"<p>{x}</p>" for x in lines))).split("\n") == lines
+
+
 def test_cut_is_the_cheapest_labelling():
     random = np.random.default_rng(2)
     for _ in range(60):
