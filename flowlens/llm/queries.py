@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import (
+    centroids,
     decontamination,
+    exact_dedup,
     html_text,
     line_dedup,
     near_dedup,
@@ -86,3 +88,13 @@ def packing_input(docs: DataFrame) -> DataFrame:
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Per page: the main text of its html."""
     return html_text.extract_text(read_table(spark, tables, "pages"), keep=["page_id", "url"])
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Per embedding: the nearest of 40 centroids after five rounds, its squared distance, and the clusters' inertia."""
+    return centroids.cluster_vectors(read_table(spark, tables, "embeddings"))
+
+
+def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: which of the documents with the same text stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, tables, "documents"))
