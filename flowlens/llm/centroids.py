@@ -20,8 +20,8 @@ RESULT = "cluster int, distance long, cluster_inertia long, inertia long, centro
 
 def nearest(vector: Column, centroids: list[list[int]]) -> Column:
     """Struct (distance, cluster) of the closest centroid; of equally close ones, the first."""
-    known = F.array(*[F.struct(F.lit(k).alias("cluster"), F.array(*map(F.lit, c)).cast("array<bigint>").alias("at"))
-                      for k, c in enumerate(centroids)])
+    known = F.expr("array({})".format(", ".join(        # one text, as building it number by number takes seconds
+        f"named_struct('cluster', {k}, 'at', array({', '.join(f'{x}L' for x in c)}))" for k, c in enumerate(centroids))))
     squares = lambda at: F.zip_with(vector, at, lambda x, y: (x - y) * (x - y))
     return F.array_min(F.transform(known, lambda c: F.struct(
         F.aggregate(squares(c["at"]), F.lit(0).cast("bigint"), lambda total, x: total + x).alias("distance"), c["cluster"].alias("cluster"))))
