@@ -5,9 +5,9 @@ Documents that agree on all four bins of a band share a bucket.  In a bucket onl
 are made, one for each document: with the bucket's first one, so pairs grow with documents, not with
 their square.  A bit map of each set gives a lower bound on what two sets don't share, so most pairs below
 the similarity are never made; full shingle sets confirm the others.  Where groups share a bucket but aren't linked
-yet, further rounds try each document with its two most similar members of other groups, then with eight and
-so on, until no bucket holds an untried pair of different groups that may be similar enough.  The members of a
-crowded bucket are dealt into slices: the first round looks inside each slice, the others compare slice with slice.
+yet, a second round tries each document with its two most similar members of other groups, and a last one tries
+every pair left that may be similar enough.  The members of a crowded bucket are dealt into slices: the first round
+looks inside each slice, the others compare slice with slice.
 """
 
 from __future__ import annotations
@@ -136,13 +136,13 @@ def candidates(members: DataFrame, percent: int, turn: int) -> DataFrame:
     parity, side), and a row with only ``bucket`` for each bucket that holds more of them.
 
     Turn 0 links to the first member of a bucket, or to the most similar one where the first is too different;
-    later turns to the 2, 8, 32 ... most similar ones.  Members of one component aren't paired.
+    turn 1 to the two most similar ones, turn 2 to all.  Members of one component aren't paired.
     """
     similarity = percent / 100
-    most = 2 * 4 ** (turn - 1) if turn else 1
+    most = (1, 2, None)[turn]
 
     def pairs(part: list[np.ndarray]) -> tuple[np.ndarray, bool]:
-        """Pairs of ids, and whether some member has more partners than ``most``."""
+        """Pairs of ids, and whether some member has more partners than this turn tries."""
         side = part[-1]
         ids, group, n, bins, parity = (x[side != 2] for x in part[:-1])
         ids_to, group_to, n_to, bins_to, parity_to = (x[side != 1] for x in part[:-1])
@@ -161,7 +161,7 @@ def candidates(members: DataFrame, percent: int, turn: int) -> DataFrame:
             others = np.argsort(-alike, 1, kind="stable")[:, :most]
         row, k = np.nonzero(np.take_along_axis(alike, others, 1) >= 0)
         both = np.sort(np.stack([ids[row], ids_to[others[row, k]]], 1), 1)
-        return both, bool(((alike >= 0).sum(1) > most).any())
+        return both, most is not None and bool(((alike >= 0).sum(1) > most).any())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list = []

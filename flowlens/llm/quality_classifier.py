@@ -4,6 +4,10 @@ The unlabelled text is a mixture of good and bad.  With the share of good docume
 estimated, the risk on bad documents is the unlabelled risk less the good documents' part in it.  A
 flexible model can push that difference below zero by memorising; training then steps back instead of on,
 which keeps the estimated risk non-negative.
+
+Every unlabelled document takes part: in each round all partitions take training steps over their own rows from
+the same start, and their results are averaged by rows.  Only the trusted documents, of which a set number is enough,
+travel to every task.
 """
 
 from __future__ import annotations
@@ -20,8 +24,9 @@ from .near_dedup import shingles
 from .shared import add_columns, shared_table, text_column
 from .words import words_of
 
-SAMPLE_ROWS = 20_000            # most rows of each kind that the model is fitted on
-HIDDEN, STEPS, BATCH, RATE, DECAY = 16, 1500, 1024, 0.01, 1e-3
+HIDDEN, BATCH, RATE, DECAY = 16, 1024, 0.01, 1e-3
+ROUNDS, STEPS = 10, 150         # rounds over all rows, and steps on each piece of PIECE rows
+PIECE = 10_000
 KINDS = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:?'\"", b"!", b"|", b"#*$%&<>@=+_~^\\/", b"()[]{}", b"\n"]
 
 
@@ -74,29 +79,58 @@ def risk_slopes(good: np.ndarray, other: np.ndarray, prior: float) -> tuple[np.n
     return -2 * prior * by_good, by_other, bad
 
 
-def fit(good: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 7) -> Classifier:
-    """Minimise the non-negative risk by Adam."""
-    random = np.random.default_rng(seed)
-    centre, scale = unlabelled.mean(0), unlabelled.std(0) + 1e-6
-    good, unlabelled = (np.clip((x - centre) / scale, -5, 5) for x in (good, unlabelled))
-    width = good.shape[1]
-    weights = [random.normal(0, width ** -0.5, (width, HIDDEN)), np.zeros(HIDDEN), random.normal(0, HIDDEN ** -0.5, HIDDEN), np.zeros(1)]
-    model = Classifier(centre, scale, weights)
-    mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-    for step in range(1, STEPS + 1):
-        g, o = (x[random.integers(0, len(x), BATCH)] for x in (good, unlabelled))
-        x = np.concatenate((g, o))
+def shapes(width: int) -> list[tuple[int, ...]]:
+    return [(width, HIDDEN), (HIDDEN,), (HIDDEN,), (1,)]
+
+
+def parts_of(flat: np.ndarray, width: int) -> list[np.ndarray]:
+    """The model's weights as views of one array."""
+    ends = np.cumsum([int(np.prod(s)) for s in shapes(width)])
+    return [x.reshape(s) for x, s in zip(np.split(flat, ends[:-1]), shapes(width), strict=True)]
+
+
+def train(state: np.ndarray, model: Classifier, good: np.ndarray, unlabelled: np.ndarray, prior: float, random: np.random.Generator) -> None:
+    """Adam steps on the non-negative risk; ``state`` has weights, both moments and the number of steps, and is changed."""
+    size = len(state) // 3
+    weights, mean, square = state[:size], state[size:2 * size], state[2 * size:-1]
+    model = Classifier(model.centre, model.scale, parts_of(weights, good.shape[1]))
+    good, unlabelled = (np.clip((x - model.centre) / model.scale, -5, 5) for x in (good, unlabelled))
+    for _ in range(STEPS):
+        state[-1] += 1
+        x = np.concatenate([x[random.integers(0, len(x), BATCH)] for x in (good, unlabelled)])
         hidden = model.hidden(x)
-        out = hidden @ weights[2] + weights[3]
+        out = hidden @ model.weights[2] + model.weights[3]
         slope = np.concatenate(risk_slopes(out[:BATCH], out[BATCH:], prior)[:2])
-        back = slope[:, None] * weights[2] * (1 - hidden ** 2)
-        slopes = [x.T @ back, back.sum(0), hidden.T @ slope, slope.sum(keepdims=True)]
-        for k, d in enumerate(slopes):
-            d = d + DECAY * weights[k]
-            mean[k] = 0.9 * mean[k] + 0.1 * d
-            square[k] = 0.999 * square[k] + 0.001 * d * d
-            weights[k] -= RATE * (mean[k] / (1 - 0.9 ** step)) / (np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-8)
-    return model
+        back = slope[:, None] * model.weights[2] * (1 - hidden ** 2)
+        d = np.concatenate([(x.T @ back).ravel(), back.sum(0), hidden.T @ slope, slope.sum(keepdims=True)]) + DECAY * weights
+        mean[:] = 0.9 * mean + 0.1 * d
+        square[:] = 0.999 * square + 0.001 * d * d
+        weights -= RATE * (mean / (1 - 0.9 ** state[-1])) / (np.sqrt(square / (1 - 0.999 ** state[-1])) + 1e-8)
+
+
+def fit(good: np.ndarray, unlabelled: DataFrame, prior: float, seed: int = 7) -> Classifier:
+    """Minimise the non-negative risk over all rows of ``unlabelled`` (features)."""
+    width = good.shape[1]
+    moments = unlabelled.agg(*[f(F.col("features")[k]) for f in (F.avg, F.stddev_pop) for k in range(width)]).first()
+    start = np.concatenate([np.random.default_rng(seed).normal(0, s[0] ** -0.5, s).ravel() if k in (0, 2) else np.zeros(s)
+                            for k, s in enumerate(shapes(width))])
+    model = Classifier(np.array(moments[:width]), np.array(moments[width:]) + 1e-6, parts_of(start, width))
+    state = np.concatenate([start, np.zeros(2 * len(start) + 1)])
+    for number in range(ROUNDS):
+        def run(batches: Iterator[pa.RecordBatch], before: np.ndarray = state, number: int = number) -> Iterator[pa.RecordBatch]:
+            new, n = before.copy(), 0
+            for batch in batches:
+                for first in range(0, len(batch), PIECE):
+                    x = batch.column(0).slice(first, PIECE).flatten().to_numpy().reshape(-1, width)
+                    train(new, model, good, x, prior, np.random.default_rng([seed, number, n]))
+                    n += len(x)
+            if n:
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(new))), pa.array(new * n), pa.array(np.full(len(new), n))], names=["at", "value", "n"])
+
+        parts = unlabelled.select("features").mapInArrow(run, "at long, value double, n long")
+        found = parts.groupBy("at").agg((F.sum("value") / F.sum("n")).alias("value")).toPandas()
+        state = found.sort_values("at")["value"].to_numpy()
+    return Classifier(model.centre, model.scale, parts_of(state[:len(start)], width))
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -104,21 +138,21 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, trusted: int = 20_000) -> DataFrame:
     """doc_id, held_out, score (0 to 1, higher: better) and predicted (1 from ``threshold`` on) per document.
 
     Only texts are scored on.  ``labels`` (doc_id, quality) gives trusted good documents (1) and, with the bad ones
-    (0), the class prior; labels of held-out documents are never read.  The model is fitted on at most
-    ``SAMPLE_ROWS`` good and as many unlabelled rows, picked by a hash of doc_id.  Without good documents every
-    score is the prior, or 0.5 without labels.  Null texts count as empty.  Other columns are left out.
+    (0), the class prior; labels of held-out documents are never read.  The model is fitted on all
+    documents as unlabelled ones, held-out ones aside, and on at most ``trusted`` good ones, picked by a hash of
+    doc_id.  Without good documents every score is the prior, or 0.5 without labels.  Null texts count as empty.  Other columns are left out.
     """
     rows = shared_table(features(docs.select("doc_id", "text"), ["doc_id"]).withColumn("held_out", held_out()), "features")
     known = rows.where("not held_out").join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id", "left")
     count = known.agg(F.avg("quality").alias("prior")).first()
     prior = 0.5 if count["prior"] is None else float(count["prior"])
-    pick = lambda df: np.array([r[0] for r in df.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).select("features").collect()])
-    good, unlabelled = pick(known.where("quality = 1")), pick(known)
-    model = fit(good, unlabelled, min(prior, 0.98)) if len(good) else None
+    picked = known.where("quality = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted)
+    good = np.array([r[0] for r in picked.select("features").collect()])
+    model = fit(good, rows.where("not held_out"), min(prior, 0.98)) if len(good) else None
 
     def make(batch: pa.RecordBatch) -> Iterator[tuple[int, int, list]]:
         column = batch.column(batch.schema.get_field_index("features"))

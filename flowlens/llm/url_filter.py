@@ -8,6 +8,7 @@ makes no mistake.  For every host of the corpus the cascade then answers exactly
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from .shared import add_columns, shared_table
 
 BITS_PER_KEY, HASHES = 10, 4
-MAX_LISTED = 2_000_000          # hosts held in filters (2.5 MB); a longer list is joined instead
+MOST_LISTED = 2_000_000         # hosts in one cascade (2.5 MB); a longer list is dealt over several by a hash
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -104,14 +105,13 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], listed: DataFrame) -> Da
     host, path = host_and_path(F.col("url"))
     pages = pages.withColumns({"host": host, "path": path})
     rule, verdict = longest_rule(rules)
+    judged = pages.withColumns({"rule": rule, "verdict": verdict}).select(F.struct("*").alias("page"), F.xxhash64("host").alias("key"))
     listed = listed.where("host is not null").select(F.xxhash64("host").alias("key")).distinct()
-    pages = pages.withColumn("key", F.xxhash64("host"))
-    if listed.limit(MAX_LISTED + 1).count() > MAX_LISTED:
-        found = pages.join(listed.withColumn("listed", F.lit(True)), "key", "left")
-    else:
-        found = is_listed(pages, cascade(listed, pages.select("key")))
-    by_list = F.when(F.coalesce("listed", F.lit(False)), "block").otherwise("allow")
-    return found.withColumns({"rule": rule, "verdict": F.coalesce(verdict, by_list)}).drop("key", "listed")
+    cascades = -(-listed.count() // MOST_LISTED) or 1
+    share = lambda df, k: df.where(F.pmod("key", F.lit(cascades)) == k) if cascades > 1 else df
+    found = [is_listed(share(judged, k), cascade(share(listed, k), share(judged.select("key"), k))) for k in range(cascades)]
+    by_list = F.coalesce("page.verdict", F.when(F.col("listed"), "block").otherwise("allow"))
+    return reduce(DataFrame.unionAll, found).select("page.*", by_list.alias("by_list")).drop("verdict").withColumnRenamed("by_list", "verdict")
 
 
 def hosts_named(pages: DataFrame, words: list[str]) -> DataFrame:

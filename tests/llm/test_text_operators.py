@@ -278,12 +278,16 @@ def test_cut_is_the_cheapest_labelling():
         assert cost(html_text.cut(lean, edges)) == pytest.approx(best)
 
 
-def test_url_verdicts(spark):
+@pytest.mark.parametrize("most", [100, 10_000])
+def test_url_verdicts(spark, monkeypatch, most):
+    monkeypatch.setattr(url_filter, "MOST_LISTED", most)        # 100: several cascades
     rules = {"net/": "block", "example.net/en/": "allow"}
     rows = [(1, "http://A.Example.NET/en/x?q#f", "allow", "example.net/en/"), (2, "https://example.net/de", "block", "net/"), (3, "http://x.net?y", "allow", None),
             (4, None, "allow", None), (5, "no scheme", "allow", None), (6, "http://bad.org/a", "block", None), (7, "http://good.org/a", "allow", None)]
     rows += [(k, f"http://h{k}.org/", "block" if k % 3 == 0 else "allow", None) for k in range(10, 2000)]
-    pages = spark.createDataFrame([(k, u, "clash") for k, u, *_ in rows], "page_id long, url string, host string")
+    pages = spark.createDataFrame([(k, u, *["clash"] * 3) for k, u, *_ in rows], "page_id long, url string, host string, key string, listed string")
     listed = spark.createDataFrame([("bad.org",), (None,), ("elsewhere.org",), *[(f"h{k}.org",) for k in range(12, 2000, 3)]], "host string")
-    got = {r["page_id"]: (r["verdict"], r["rule"]) for r in url_filter.judge_urls(pages, rules, listed).collect()}
-    assert got == {k: (verdict, rule) for k, _, verdict, rule in rows}
+    found = url_filter.judge_urls(pages, rules, listed).collect()
+    assert {r["page_id"]: (r["verdict"], r["rule"]) for r in found} == {k: (verdict, rule) for k, _, verdict, rule in rows}
+    assert {(r["key"], r["listed"]) for r in found} == {("clash", "clash")}
+    assert url_filter.judge_urls(pages.limit(0), rules, listed).count() == 0
