@@ -51,13 +51,14 @@ def default_mse_detector(flows: DataFrame, names: list[str] | None = None, q: fl
     threshold at the q-quantile of benign validation errors."""
     names = list(names or MODEL_INPUTS)
     flows = _with_time_to_live(flows)
-    cols = present = [c for c in map(snake, names) if c in flows.columns]
+    cols = list(map(snake, names))
+    present = [c for c in cols if c in flows.columns]       # an input that the flows lack is 0 and stays as it is
     fitted = flows.filter((F.col("split") == "train") & (F.col("label") == RESEARCH_BENIGN))
     st = {r["feature"]: r for r in standard_scale_stats(fitted, present).collect()}
     center = [float(st[c]["mean"] or 0.0) if c in st else 0.0 for c in cols]
     scale = [float(st[c]["scale"]) if c in st else 1.0 for c in cols]
     det = Detector(cols, center, scale, threshold=float("inf"), kind="mse")
-    val = score_frame(flows.filter((F.col("split") == "validation") & contains_benign("label")), det)
+    val = score_frame(flows.filter((F.col("split") == "validation") & (F.col("label") == RESEARCH_BENIGN)), det)
     cut = _percentile(val, "error", q)
     det.threshold = float("inf") if cut is None else float(cut)
     return det
@@ -68,12 +69,13 @@ def default_mae_detector(flows: DataFrame, names: list[str] | None = None, q: fl
     q-quantile of benign validation mean absolute errors."""
     names = list(names or MODEL_INPUTS)
     flows = _with_time_to_live(flows)
-    cols = present = [c for c in map(snake, names) if c in flows.columns]
+    cols = list(map(snake, names))
+    present = [c for c in cols if c in flows.columns]       # an input that the flows lack is 0 and stays as it is
     st = {r["feature"]: r for r in minmax_stats(flows.filter(F.col("split") == "train"), present).collect()}
     center = [float(st[c]["min"]) if c in st else 0.0 for c in cols]
     scale = [float(st[c]["range"]) if c in st else 1.0 for c in cols]
     det = Detector(cols, center, scale, threshold=float("inf"), kind="mae")
-    val = score_frame(flows.filter((F.col("split") == "validation") & contains_benign("label")), det,
+    val = score_frame(flows.filter((F.col("split") == "validation") & (F.col("label") == RESEARCH_BENIGN)), det,
                       nonfinite="zero")
     cut = _percentile(val, "error", q)
     det.threshold = float("inf") if cut is None else float(cut)
