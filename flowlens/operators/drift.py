@@ -14,6 +14,7 @@ whole in memory beyond its current window.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
@@ -26,10 +27,11 @@ DRIFT_SCHEMA = "key string, position bigint, point_time timestamp, mean_before d
 class AdaptiveWindow:
     """The detector state of one series."""
 
-    def __init__(self, delta: float = 0.01):
+    def __init__(self, delta: float = 0.01, values: Iterable[float] = ()):
+        """``values``: the window that an earlier detector has kept."""
         self.delta = delta
-        self.values: list[float] = []
-        self.prefix = [0.0]
+        self.values = list(values)
+        self.prefix = [0.0, *np.cumsum(self.values).tolist()]
 
     def update(self, value: float):
         """Append a value; return (mean_before, mean_after) when a drift is detected, else None."""

@@ -5,6 +5,9 @@ The same expressions run inside the streaming jobs of ``flowlens.streaming``.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from flowlens.operators.features import minmax_stats, standard_scale_stats
 from flowlens.operators.quantiles import exact_quantiles
 from flowlens.operators.scoring import Detector, score_columns, score_frame
 from flowlens.schemas import MODEL_INPUTS, RESEARCH_BENIGN, STREAM_BENIGN, STREAM_NUMERIC_FIELDS, score_field, snake
+from flowlens.session import scratch_path
 from flowlens.sources.messages import RECORD_KEY, land_flows
 from flowlens.sources.store import forensic_points
 from flowlens.sources.tables import flow_messages, flow_samples, store_points
@@ -133,6 +137,16 @@ def drift_watch(spark: SparkSession, tables: str, delta: float = 0.01) -> DataFr
     return out.withColumnRenamed("key", "device_ip")
 
 
+def stream_batch_summary(spark: SparkSession, tables: str, detector: Detector | None = None, max_files: int | None = None) -> DataFrame:
+    """Flows that each micro-batch of the live scorer has written, and how many were normal and anomalous."""
+    from flowlens.streaming.jobs import start_live_scoring
+    root = scratch_path(spark, f"live-{uuid.uuid4().hex}")
+    topic = os.path.join(tables, "flow_messages.parque[t]")     # a pattern, as a stream can't start from a single file's name
+    start_live_scoring(spark, topic, os.path.join(root, "store"), detector or default_mse_detector(flow_samples(spark, tables)),
+                       os.path.join(root, "stream"), summaries=os.path.join(root, "summaries"), max_files=max_files).awaitTermination()
+    return spark.read.schema("batch_id long, written long, normal long, anomalous long").parquet(os.path.join(root, "summaries"))
+
+
 def input_shift(flows: DataFrame, live: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Per model input, how far its mean over live benign records lies from that over benign training flows.
 

@@ -105,11 +105,31 @@ def recent(points: DataFrame, now=None, lookback="24h") -> tuple[DataFrame, int
     return in_range(points, start, stop), start, stop
 
 
-def traffic_rows(scored: DataFrame, keep: list[str]) -> DataFrame:
-    """Scored flows (one row each) as rows of the store's traffic layout, after the ``keep`` columns."""
-    flows = scored.withColumns({"predicted_anomaly": F.col("predicted_anomaly").cast("string"),
-                                "measurement": F.lit(TRAFFIC_MEASUREMENT),
-                                **{c: F.lit(None).cast("string") for c in ("device_ip", "device_type", "attack_label")}})
-    same = [c for c in STORE_COLUMNS if c not in ("field", "value")]
-    long = flows.unpivot([*keep, *same], SCORED_FIELDS, "field", "value")
-    return long.filter(F.col("value").isNotNull()).select(*keep, *STORE_COLUMNS)
+# What a stored row came from: a topic record or a forensic request.
+ORIGIN = {"kafka_partition": "int", "kafka_offset": "bigint", "request_id": "bigint"}
+
+
+def _stored(points: DataFrame, measurement: str, fields: list[str]) -> DataFrame:
+    """One row per point and field; origins and tags that ``points`` lacks are null."""
+    tags = {c: "string" for c in STORE_COLUMNS if c not in ("point_time", "measurement", "field", "value")}
+    have = points.withColumns({c: F.col(c).cast(t) if c in points.columns else F.lit(None).cast(t) for c, t in {**ORIGIN, **tags}.items()}
+                              | {"measurement": F.lit(measurement)})
+    long = have.select([*ORIGIN, "point_time", "measurement", *tags, *[F.col(c).cast("double").alias(c) for c in fields]]).unpivot(
+        [*ORIGIN, "point_time", "measurement", *tags], fields, "field", "value")
+    return long.filter(F.col("value").isNotNull()).select(*ORIGIN, *STORE_COLUMNS)
+
+
+def traffic_rows(scored: DataFrame) -> DataFrame:
+    """Scored flows (one row each) as rows of the store's traffic layout, with their origin."""
+    return _stored(scored, TRAFFIC_MEASUREMENT, SCORED_FIELDS)
+
+
+def score_rows(scored: DataFrame) -> DataFrame:
+    """Absolute-error scores (mae, anomaly and inputs in one row each) as rows of the store's score layout."""
+    return _stored(scored, SCORE_MEASUREMENT, [c for c in scored.columns if c not in (*ORIGIN, "point_time")])
+
+
+def forensic_rows(events: DataFrame) -> DataFrame:
+    """Forensic points (one row each) as rows of the store's forensic layout."""
+    return _stored(events, TRAFFIC_MEASUREMENT, [c for c in events.columns if c not in (*ORIGIN, *STORE_COLUMNS)])
+

@@ -1,7 +1,7 @@
 """Structured Streaming jobs: the same operators as the batch jobs, run continuously.
 
-Each sink writes through ``foreachBatch`` with an anti-join on the record key against
-what is already stored (restricted to the dates the batch touches, so the check prunes
-to a few partitions).  A replayed micro-batch after a failure, or a replayed topic
+Each sink writes through ``foreachBatch`` a folder per micro-batch, after an anti-join with the keys
+stored so far (only those blocks of keys that the batch touches are read).
+A replayed micro-batch after a failure, or a replayed topic
 record, therefore adds no duplicate rows; a sink error fails the batch.
 """

@@ -6,6 +6,7 @@ from flowlens.operators.monitoring import top_attack_types
 from flowlens.operators.scoring import Detector
 from flowlens.plans.scoring import traffic_points_of
 from flowlens.sources.messages import RECORD_KEY, land_flows
+from flowlens.sources.store import forensic_points
 from flowlens.sources.tables import device_inventory, flow_messages, forensic_requests
 from flowlens.sources.forensic import validate_events
 from flowlens.streaming import jobs
@@ -70,18 +71,6 @@ def test_detector_width_mismatch_fails(spark):
     raise AssertionError("width mismatch accepted")
 
 
-def test_window_stats_stream_emits_closed_windows(spark, odd, tmp_path):
-    raw = flow_messages(spark, odd)
-    src, out = str(tmp_path / "src"), str(tmp_path / "stats")
-    raw.write.mode("append").parquet(src)
-    jobs.start_window_stats(spark, src, out, every="1 hour", checkpoint=str(tmp_path / "ck")).awaitTermination()
-    stats = spark.read.parquet(out)
-    assert stats.count() > 0
-    assert stats.filter(F.col("count") <= 0).count() == 0
-    # each window and label appears once (append mode emits a window once)
-    assert stats.count() == stats.select("window_start", "label").distinct().count()
-
-
 def test_forensic_ingest_stream(spark, odd, tmp_path):
     reqs = forensic_requests(spark, odd)
     src = str(tmp_path / "src")
@@ -91,5 +80,7 @@ def test_forensic_ingest_stream(spark, odd, tmp_path):
     jobs.start_forensic_ingest(spark, src, device_inventory(spark, odd), store, quarantine,
                                checkpoint=str(tmp_path / "ck")).awaitTermination()
     checked = validate_events(reqs)
-    assert spark.read.parquet(store).count() == checked.filter("valid").count()
+    stored = spark.read.parquet(store)
+    assert stored.where("field = 'is_anomaly'").count() == checked.filter("valid").count()
+    assert forensic_points(stored).count() == stored.count()
     assert spark.read.parquet(quarantine).count() == checked.filter("not valid").count()
