@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -52,6 +53,13 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: workers live on between tasks, beside others of their executor."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def add_columns(df: DataFrame, new: str, make: Callable[[pa.RecordBatch], Iterator[list]],
                 keep: list[str] | None = None) -> DataFrame:
     """The ``keep`` columns of ``df`` (default all) and new ones that ``make`` derives from each Arrow batch.
@@ -69,5 +77,6 @@ def add_columns(df: DataFrame, new: str, make: Callable[[pa.RecordBatch], Iterat
             for first, last, arrays in make(batch):
                 old = [batch.column(batch.schema.get_field_index(c)).slice(first, last - first) for c in kept]
                 yield pa.RecordBatch.from_arrays(old + arrays, names=[f.name for f in schema])
+        release_memory()
 
     return df.mapInArrow(run, schema)

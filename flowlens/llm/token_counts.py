@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .shared import add_columns, flat_bytes, text_column
+from .shared import add_columns, flat_bytes, release_memory, text_column
 from .words import steps_of, word_hashes
 
 STEP_BYTES = 1 << 20
@@ -299,6 +299,7 @@ def loaded(content: bytes) -> TokenCounter:
     key = hashlib.sha256(content).hexdigest()
     if key not in store:
         store[key] = TokenCounter(content)
+        release_memory()
     return store[key]
 
 
@@ -318,5 +319,6 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, keep: list[str]
         data, bounds = flat_bytes(text_column(batch))
         counts = [machine.counts(data[bounds[a]:bounds[b]], bounds[a:b + 1] - bounds[a]) for a, b in steps_of(bounds, STEP_BYTES)]
         yield 0, len(batch), [pa.array(np.diff(bounds)), pa.array(np.concatenate(counts))]
+        release_memory()
 
     return add_columns(docs, "n_bytes long, n_tokens long", make, keep)
