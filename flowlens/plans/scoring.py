@@ -144,7 +144,7 @@ def stream_batch_summary(spark: SparkSession, tables: str, detector: Detector |
     topic = os.path.join(tables, "flow_messages.parque[t]")     # a pattern, as a stream can't start from a single file's name
     start_live_scoring(spark, topic, os.path.join(root, "store"), detector or default_mse_detector(flow_samples(spark, tables)),
                        os.path.join(root, "stream"), summaries=os.path.join(root, "summaries"), max_files=max_files).awaitTermination()
-    return spark.read.schema("batch_id long, written long, normal long, anomalous long").parquet(os.path.join(root, "summaries"))
+    return spark.read.schema("batch_id long, written long, normal long, anomalous long").parquet(os.path.join(root, "summaries")).drop("batch")
 
 
 def input_shift(flows: DataFrame, live: DataFrame, names: list[str] | None = None) -> DataFrame:
