@@ -148,9 +148,9 @@ class Counter:
     def __init__(self, merges: list[tuple[bytes, bytes]]) -> None:
         self.ranks = {pair: k for k, pair in enumerate(merges)}
         self.tokens = {bytes([b]) for b in range(256)} | {a + b for a, b in merges}
-        self.tokens = {t for t in self.tokens if self.merge(t) == [t]}
+        self.tokens = {t: k for k, t in enumerate(t for t in self.tokens if self.merge(t) == [t])}
         self.openings = {t[:k] for t in self.tokens for k in range(1, len(t))}
-        self.apart: dict[tuple[bytes, bytes], bool] = {}
+        self.apart: dict[int, bool] = {}                   # a pair is one number, which takes the least memory
         self.known = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.clear()
 
@@ -184,11 +184,12 @@ class Counter:
     def stay_apart(self, left: bytes, right: bytes) -> bool:
         if not left:
             return True
-        if (left, right) not in self.apart:
+        pair = self.tokens[left] * len(self.tokens) + self.tokens[right]
+        if pair not in self.apart:
             if len(self.apart) >= MAX_PAIRS:
                 self.apart.clear()
-            self.apart[left, right] = self.merge(left + right) == [left, right]
-        return self.apart[left, right]
+            self.apart[pair] = self.merge(left + right) == [left, right]
+        return self.apart[pair]
 
     def compile(self, state: int, byte: int) -> None:
         """Add the transition of ``state`` on ``byte``."""

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from html import unescape
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,6 +20,7 @@ from flowlens.llm import (
     packing,
     quality_classifier,
     quality_rules,
+    shared,
     substring_dedup,
     token_counts,
     url_filter,
@@ -291,3 +293,15 @@ def test_url_verdicts(spark, monkeypatch, most):
     assert {r["page_id"]: (r["verdict"], r["rule"]) for r in found} == {k: (verdict, rule) for k, _, verdict, rule in rows}
     assert {(r["key"], r["listed"]) for r in found} == {("clash", "clash")}
     assert url_filter.judge_urls(pages.limit(0), rules, listed).count() == 0
+
+
+def test_batches_are_small_only_inside(spark):
+    """Texts of 1,000 letters in batches of about 50,000 bytes; the session's own setting returns."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    texts = spark.range(500, numPartitions=1).selectExpr("repeat('x', 1000) as text")
+    sizes = lambda: [r["n"] for r in texts.mapInArrow(
+        lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long").collect()]
+    before = spark.conf.get(name, None)
+    with shared.arrow_batches(spark, 50_000):
+        assert max(sizes()) < 100
+    assert spark.conf.get(name, None) == before and sizes() == [500]
