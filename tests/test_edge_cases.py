@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens.operators import monitoring, profile
+from flowlens.operators.ingest import quarantine_reasons
 from flowlens.operators.scoring import Detector, load_detector, save_detector
 from flowlens.operators.timeseries import aggregate_window
 from flowlens.plans import training
@@ -117,3 +118,13 @@ def test_forest_scores_give_the_report(spark, sf001):
     assert report["attack"].support == len(attacks) and report["normal"].support == len(rows) - len(attacks)
     assert report["attack"].recall == pytest.approx(sum(r.predicted == "attack" for r in attacks) / len(attacks))
     assert all(0 < r.score <= 1 and r.outlier == (r.score > r.cut) for r in rows)
+
+
+def test_quarantine_parses_each_message_once(spark):
+    """Made-up messages, one of them replayed; a parse per stream field would show in the plan."""
+    values = ['{"Rate": 1.5, "Label": "BENIGN"}', "[]", '{"other": 1}', '{"Rate": 1.5}', '{"Rate": NaN, "Label": "x"}', '{"Rate": "1.5", "Label": "x"}']
+    rows = spark.createDataFrame([(0, k, None, None, v) for k, v in [*enumerate(values), (1, "[]")]], MESSAGE_SCHEMA_DDL)
+    found = quarantine_reasons(rows)
+    assert sorted((r["kafka_offset"], r["reason"]) for r in found.collect()) == [
+        (1, "malformed"), (2, "empty"), (3, "missing_label"), (4, "non_finite"), (5, "text_number")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 3
