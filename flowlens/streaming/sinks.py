@@ -51,7 +51,8 @@ def append_new(batch: DataFrame, number: int, name: str, path: str, key: list[st
         if exists(spark, folder):                                           # this batch ran before
             missing = new.join(spark.read.parquet(folder).select(*key), key, "left_anti")
         shape(missing.drop("key_block")).withColumn("date", F.to_date(time_col)).write.mode("append").partitionBy("date").parquet(folder)
-        new.select(*key, "key_block", F.lit(number).alias("batch")).write.mode("append").partitionBy(*outer, "key_block").parquet(keys)
+        blocks = new.select(*key, "key_block", F.lit(number).alias("batch")).repartition(*outer, "key_block")     # one file each
+        blocks.write.mode("append").partitionBy(*outer, "key_block").parquet(keys)
     finally:
         rows.unpersist()
 

@@ -101,3 +101,11 @@ def test_archive_and_score_points_equal_the_batch_jobs(spark, odd, topic, tmp_pa
     stored = spark.read.parquet(store).where("measurement = 'flow_scores'")
     assert stored.where("field = 'mae'").count() == points.count()
     assert stored.where("field = 'anomaly'").agg(F.sum("value")).first()[0] == points.agg(F.sum("anomaly")).first()[0]
+
+
+def test_a_block_of_keys_is_one_file(spark, tmp_path):
+    """Many tasks hold keys of the same two blocks."""
+    rows = spark.range(40, numPartitions=8).selectExpr("cast(id % 2 as int) as part", "id as number", "timestamp_seconds(id) as at")
+    append_new(rows.repartition(8), 0, "rows", str(tmp_path / "table"), ["part", "number"], "at")
+    assert len(list((tmp_path / "table-keys").rglob("*.parquet"))) == 2
+    assert spark.read.parquet(str(tmp_path / "table-keys" / "rows")).count() == 40
