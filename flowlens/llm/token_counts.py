@@ -157,27 +157,45 @@ class Counter:
     def clear(self) -> None:
         start = (b"", ((b"", 0),))
         self.states, self.numbers = [start], {start: 0}
-        self.columns = np.zeros(256, np.int64)             # bytes met so far have a column each; 0: not met
-        self.next = np.full((1024, 64), -1, np.int32)
-        self.adds = np.zeros((1024, 64), np.int8)
-
-    def widen(self, data: np.ndarray) -> None:
-        """Give every byte of ``data`` a column."""
-        new = np.setdiff1d(np.flatnonzero(np.bincount(data, minlength=256)), np.flatnonzero(self.columns))
-        used = int(self.columns.max()) + 1
-        self.columns[new] = np.arange(used, used + len(new))
-        more = used + len(new) - self.next.shape[1]
-        if more > 0:
-            more += -more % 32
-            self.next = np.pad(self.next, ((0, 0), (0, more)), constant_values=-1)
-            self.adds = np.pad(self.adds, ((0, 0), (0, more)))
+        self.room(1 << 16)
+
+    def room(self, slots: int) -> None:
+        """An empty hash table of transitions: most states have one or two, so a row of 256 for each would lie idle."""
+        self.used, self.shift = 0, np.uint64(64 - slots.bit_length() + 1)
+        self.steps = np.full(slots, -1, np.int64)          # state and byte as one number; -1: free
+        self.next, self.adds = np.zeros(slots, np.int32), np.zeros(slots, np.int8)
+
+    def slots(self, steps: np.ndarray) -> np.ndarray:
+        """Where each transition lies, or the free slot where it would."""
+        at = (steps.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> self.shift).astype(np.int64)
+        held = self.steps[at]
+        going = np.flatnonzero((held != steps) & (held >= 0))
+        while going.size:
+            at[going] = (at[going] + 1) & (len(self.steps) - 1)
+            held = self.steps[at[going]]
+            going = going[(held != steps[going]) & (held >= 0)]
+        return at
+
+    def store(self, step: int, to: int, adds: int) -> None:
+        if 4 * self.used > len(self.steps):
+            full = self.steps >= 0
+            old = zip(self.steps[full].tolist(), self.next[full].tolist(), self.adds[full].tolist())
+            self.room(2 * len(self.steps))
+            for one in old:
+                self.store(*one)
+        at = (step * 0x9E3779B97F4A7C15 & (1 << 64) - 1) >> int(self.shift)
+        while self.steps[at] >= 0:
+            at = (at + 1) % len(self.steps)
+        self.steps[at], self.next[at], self.adds[at] = step, to, adds
+        self.used += 1
 
     def merge(self, text: bytes) -> list[bytes]:
         parts = [text[k:k + 1] for k in range(len(text))]
         while len(parts) > 1:
-            rank, at = min((self.ranks.get(pair, 1 << 40), k) for k, pair in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 40:
+            ranks = [self.ranks.get(pair, 1 << 40) for pair in zip(parts, parts[1:])]
+            if (rank := min(ranks)) == 1 << 40:
                 break
+            at = ranks.index(rank)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
@@ -208,31 +226,25 @@ class Counter:
         if to is None:
             to = self.numbers[key] = len(self.states)
             self.states.append(key)
-            if to == len(self.next):
-                self.next = np.concatenate((self.next, np.full_like(self.next, -1)))
-                self.adds = np.concatenate((self.adds, np.zeros_like(self.adds)))
-        column = self.columns[byte]
-        self.next[state, column], self.adds[state, column] = to, adds
+        self.store(state << 8 | byte, to, adds)
 
     def run(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Tokens of each byte range, all ranges read in step."""
-        self.widen(data)
         out = np.zeros(len(starts), np.int64)
         order = np.argsort(starts - ends, kind="stable")   # longest first, so those still read are in front
         lengths = (ends - starts)[order]
-        at, state, total = starts[order], np.zeros(len(starts), np.int32), np.zeros(len(starts), np.int64)
+        at, state, total = starts[order], np.zeros(len(starts), np.int64), np.zeros(len(starts), np.int64)
         for k in range(int(lengths[0]) if len(lengths) else 0):
             n = int(np.searchsorted(-lengths, -k, "left"))
-            now, byte = state[:n], data[at[:n] + k]
-            column = self.columns[byte]
-            to = self.next[now, column]
-            missing = to < 0
+            steps = state[:n] << 8 | data[at[:n] + k]
+            slots = self.slots(steps)
+            missing = self.steps[slots] < 0
             if missing.any():
-                for pair in np.unique(now[missing].astype(np.int64) * 256 + byte[missing]).tolist():
-                    self.compile(pair >> 8, pair & 255)
-                to = self.next[now, column]
-            total[:n] += self.adds[now, column]
-            state[:n] = to
+                for step in np.unique(steps[missing]).tolist():
+                    self.compile(step >> 8, step & 255)
+                slots = self.slots(steps)
+            total[:n] += self.adds[slots]
+            state[:n] = self.next[slots]
         out[order] = total
         return out
 

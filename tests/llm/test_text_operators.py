@@ -168,6 +168,18 @@ def test_token_counts_equal_the_library(spark, docs, rows, none):
     assert token_counts.count_tokens(none).count() == 0
 
 
+def test_token_counter_takes_memory_for_met_transitions_only():
+    """Random words over 60 letters, any two of which may merge: most states are left by few bytes."""
+    rng = np.random.default_rng(3)
+    pairs = [(bytes([a]), bytes([b])) for a in range(60, 120) for b in range(60, 120)]
+    counter = token_counts.Counter([pairs[k] for k in rng.permutation(len(pairs))])
+    data, bounds = rng.integers(60, 120, 40_000).astype(np.uint8), np.arange(0, 40_001, 8)
+    found = counter.count(data, bounds[:-1], bounds[1:])
+    assert found.tolist() == [len(counter.merge(data[a:a + 8].tobytes())) for a in bounds[:-1]]
+    held = sum(v.nbytes for v in vars(counter).values() if isinstance(v, np.ndarray))
+    assert len(counter.states) > 3000 and held < 150 * len(counter.numbers) + (1 << 20)
+
+
 def test_boilerplate_lines_go(spark, none):
     rows = [(k, f"Menu \nown {k}\n\nrare{k // 2}" if k % 2 else f"own {k}", "a") for k in range(40)] + [(90, "Menu", "b"), (91, None, "a"), (92, "Menu", None)]
     got = by_id(line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_share=0.4, min_pages=5))
