@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components, join_groups
-from .shared import add_columns, shared_table, small_side, text_column
+from .shared import add_columns, arrow_batches, release_memory, shared_table, small_side, text_column
 from .words import LOWER, WORD_BASE, Words, mix, run_hashes_at, words_of
 
 BINS, ROWS = 128, 4
@@ -177,6 +177,8 @@ def candidates(members: DataFrame, percent: int, turn: int) -> DataFrame:
                 held = [x[change[-1]:] for x in held]
         if held:
             yield from emit(held, np.array([0, len(held[0])]))
+        held = batch = None
+        release_memory()
 
     def emit(held: list, cuts: np.ndarray) -> Iterator[pa.RecordBatch]:
         found, unfinished, size = [], [], 0
@@ -215,6 +217,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, length: int, percent: int) -> D
                 same = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(left, right, strict=True)]
                 good = [100 * s >= percent * (len(x) + len(y) - s) for s, x, y in zip(same, left, right, strict=True)]
                 yield pa.RecordBatch.from_arrays([c.filter(pa.array(good)) for c in (part["a"], part["b"])], names=["a", "b"])
+        release_memory()
 
     def split(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
         return [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
@@ -234,7 +237,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     and they are kept.  Rows that repeat a doc_id share its component.  Other columns are left out.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sketches = shared_table(sketch(docs, shingle_words), "sketches")
+    with arrow_batches(docs.sparkSession):
+        sketches = shared_table(sketch(docs, shingle_words), "sketches")
     whole = ["set_one", "set_two", "n_shingles"]
     usable = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = shared_table(usable.groupBy(*whole).agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "classes")
@@ -255,7 +259,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         pairs = found.where("bucket is null").select("a", "b")
         if tried is not None:
             pairs = shared_table(pairs.join(small_side(tried), ["a", "b"], "left_anti"), "pairs")
-        new = shared_table(confirmed(pairs, docs, shingle_words, percent), "confirmed")
+        with arrow_batches(docs.sparkSession):
+            new = shared_table(confirmed(pairs, docs, shingle_words, percent), "confirmed")
         if not new.isEmpty():
             groups = shared_table(components(new) if groups is None else join_groups(groups, new), "groups")
         unfinished = found.where("bucket is not null").select("bucket")

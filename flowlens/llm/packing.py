@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from .shared import arrow_batches, shared_table
 
 GROUP_ROWS = 20_000             # documents that one task packs together
-BATCH_BYTES = 4 << 20           # text that a worker counts at a time
 PACKED = "doc_id long, piece int, first_token long, n_tokens long, sequence long, offset int"
 
 
@@ -58,7 +57,7 @@ def pack(docs: DataFrame, capacity: int = 2048) -> DataFrame:
     Documents without tokens (or with null n_tokens) have one row without a sequence.  A null source or
     cluster conflicts with nothing.  Repeated rows are packed each for itself.
     """
-    with arrow_batches(docs.sparkSession, BATCH_BYTES):
+    with arrow_batches(docs.sparkSession):
         docs = shared_table(docs.select("doc_id", "n_tokens", "source", "cluster"), "sizes")     # token counts are dear
     groups = -(-docs.count() // GROUP_ROWS) or 1
 

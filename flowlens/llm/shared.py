@@ -17,6 +17,7 @@ from ..session import scratch_path
 
 # A lookup side up to this many rows may be sent to every task; beyond it the join shuffles.
 BROADCAST_ROWS = 1_000_000
+BATCH_BYTES = 4 << 20           # text that a Python worker gets at a time
 
 
 def shared_table(df: DataFrame, name: str) -> DataFrame:
@@ -31,7 +32,7 @@ def shared_table(df: DataFrame, name: str) -> DataFrame:
 
 
 @contextmanager
-def arrow_batches(spark: SparkSession, size: int) -> Iterator[None]:
+def arrow_batches(spark: SparkSession, size: int = BATCH_BYTES) -> Iterator[None]:
     """Jobs run inside hand Python workers about ``size`` bytes at a time, however long the texts are."""
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
     before = spark.conf.get(name, None)

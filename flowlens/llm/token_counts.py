@@ -19,6 +19,7 @@ import re
 import sys
 import types
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from .shared import add_columns, flat_bytes, release_memory, text_column
 from .words import steps_of, word_hashes
 
-STEP_BYTES = 1 << 20
+STEP_BYTES = 1 << 18            # text whose pieces are found at a time
 CHUNK = 256                     # characters whose maps are composed one after another
 MAX_STATES = 1 << 17            # compiled states kept by a worker; beyond it compilation starts afresh
 MAX_PIECES = 1 << 21            # counted pieces remembered by a worker
@@ -143,19 +144,23 @@ class Counter:
     The last token of a text's first i bytes is the one token ending there that merging keeps apart from the
     last token before it.  So a state needs only the last tokens at those places where a longer token could
     still begin, with the token counts there relative to the newest place.
+
+    A worker keeps over 100,000 states, so each is one byte string: the number of the last token at each place
+    (-1: none, at the start; -2: no longer token begins here), the counts, and the bytes since the first place.
     """
 
     def __init__(self, merges: list[tuple[bytes, bytes]]) -> None:
         self.ranks = {pair: k for k, pair in enumerate(merges)}
         self.tokens = {bytes([b]) for b in range(256)} | {a + b for a, b in merges}
         self.tokens = {t: k for k, t in enumerate(t for t in self.tokens if self.merge(t) == [t])}
+        self.texts = list(self.tokens)
         self.openings = {t[:k] for t in self.tokens for k in range(1, len(t))}
         self.apart: dict[int, bool] = {}                   # a pair is one number, which takes the least memory
         self.known = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         self.clear()
 
     def clear(self) -> None:
-        start = (b"", ((b"", 0),))
+        start = array("i", (-1, 0)).tobytes()
         self.states, self.numbers = [start], {start: 0}
         self.room(1 << 16)
 
@@ -199,29 +204,33 @@ class Counter:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
-    def stay_apart(self, left: bytes, right: bytes) -> bool:
-        if not left:
+    def stay_apart(self, left: int, right: int) -> bool:
+        if left < 0:
             return True
-        pair = self.tokens[left] * len(self.tokens) + self.tokens[right]
+        pair = left * len(self.tokens) + right
         if pair not in self.apart:
             if len(self.apart) >= MAX_PAIRS:
                 self.apart.clear()
+            left, right = self.texts[left], self.texts[right]
             self.apart[pair] = self.merge(left + right) == [left, right]
         return self.apart[pair]
 
     def compile(self, state: int, byte: int) -> None:
         """Add the transition of ``state`` on ``byte``."""
-        tail, places = self.states[state]
-        tail += bytes([byte])
-        for k, place in enumerate(places):                 # tail[k:] is what follows place k
-            if place and tail[k:] in self.tokens and self.stay_apart(place[0], tail[k:]):
-                new, adds = tail[k:], place[1] + 1
+        key = self.states[state]
+        n = len(key) // 9 + 1                              # places: 8 bytes for each, and one between two
+        numbers = array("i", key[:8 * n]).tolist()
+        last, counts, tail = numbers[:n], numbers[n:], key[8 * n:] + bytes([byte])
+        for k, token in enumerate(last):                   # tail[k:] is what follows place k
+            if token > -2 and (new := self.tokens.get(tail[k:])) is not None and self.stay_apart(token, new):
+                adds = counts[k] + 1
                 break
-        places = [place and tail[k:] in self.openings and (place[0], place[1] - adds) or None
-                  for k, place in enumerate(places)] + [(new, 0)]
-        while places[0] is None:
-            tail, places = tail[1:], places[1:]
-        key = tail, tuple(places)
+        open_at = [k for k, token in enumerate(last) if token > -2 and tail[k:] in self.openings]
+        first = open_at[0] if open_at else n
+        last_now, counts_now = [-2] * (n - first) + [new], [0] * (n - first + 1)
+        for k in open_at:
+            last_now[k - first], counts_now[k - first] = last[k], counts[k] - adds
+        key = array("i", last_now + counts_now).tobytes() + tail[first:]
         to = self.numbers.get(key)
         if to is None:
             to = self.numbers[key] = len(self.states)
@@ -251,21 +260,20 @@ class Counter:
     def count(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Tokens of each piece; pieces met before are looked up."""
         hashes, first, which = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        if len(self.known[0]) > MAX_PIECES:
+            self.known = np.zeros(0, np.uint64), np.zeros(0, np.int32)
         keys, counts = self.known
         place = np.searchsorted(keys, hashes)
-        place[place == len(keys)] = 0
-        new = keys[place] != hashes if len(keys) else np.ones(len(hashes), bool)
+        new = np.ones(len(hashes), bool)
+        inside = place < len(keys)
+        new[inside] = keys[place[inside]] != hashes[inside]
         own = np.zeros(len(hashes), np.int32)
         own[~new] = counts[place[~new]]
         if new.any():
             if len(self.states) > MAX_STATES:
                 self.clear()
             own[new] = self.run(data, starts[first[new]], ends[first[new]])
-            if len(keys) > MAX_PIECES:
-                keys, counts = keys[:0], counts[:0]
-            merged = np.concatenate((keys, hashes[new]))
-            order = np.argsort(merged, kind="stable")
-            self.known = merged[order], np.concatenate((counts, own[new]))[order]
+            self.known = np.insert(keys, place[new], hashes[new]), np.insert(counts, place[new], own[new])
         return own[which]
 
 

@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from html import unescape
 
@@ -168,6 +169,24 @@ def test_token_counts_equal_the_library(spark, docs, rows, none):
     assert token_counts.count_tokens(none).count() == 0
 
 
+def test_token_counter_states_are_small():
+    """Workers keep over 100,000 states, beside others in one executor's memory."""
+    letters = [bytes([b]) for b in range(97, 105)]
+    pairs = [(a, b) for a in letters for b in letters]
+    pairs += [(a + b, c + d) for a, b in pairs for c, d in pairs]
+    counter = token_counts.Counter(pairs)
+    words = np.random.default_rng(3).integers(97, 105, (4000, 12)).astype(np.uint8)     # made up for the test
+    starts = np.arange(0, words.size, 12)
+    tracemalloc.start()
+    got = counter.run(words.ravel(), starts, starts + 12)
+    counter.apart.clear()
+    counter.steps = counter.next = counter.adds = None
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert got.tolist() == [len(counter.merge(w.tobytes())) for w in words]
+    assert len(counter.states) > 3000 and held < 300 * len(counter.states)
+
+
 def test_token_counter_takes_memory_for_met_transitions_only():
     """Random words over 60 letters, any two of which may merge: most states are left by few bytes."""
     rng = np.random.default_rng(3)
