@@ -11,8 +11,11 @@ from flowlens.operators.ingest import quarantine_reasons
 from flowlens.operators.scoring import Detector, load_detector, save_detector
 from flowlens.operators.timeseries import aggregate_window
 from flowlens.plans import training
+from flowlens.plans.forensic import forensic_event_ingest
+from flowlens.sources.forensic import EVENT_FIELDS, NUMBER_FIELDS, validate_events
 from flowlens.sources.messages import MESSAGE_SCHEMA_DDL, parse_flows
 from flowlens.sources.store import STORE_SCHEMA_DDL, to_micros
+from flowlens.streaming.jobs import REQUEST_SCHEMA_DDL
 
 
 def points(spark, rows):
@@ -128,3 +131,22 @@ def test_quarantine_parses_each_message_once(spark):
     assert sorted((r["kafka_offset"], r["reason"]) for r in found.collect()) == [
         (1, "malformed"), (2, "empty"), (3, "missing_label"), (4, "non_finite"), (5, "text_number")]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json") <= 3
+
+
+def test_forensic_bodies_are_parsed_once(spark, tmp_path):
+    """Made-up submissions: replayed, rejected, without an id or a body."""
+    event = {n: 1.5 for n in NUMBER_FIELDS} | {"timestamp": "2026-05-05 10:00:00", "src_ip": "10.0.0.1", "protocol": "TCP",
+                                               "label": "DDoS", "is_anomaly": "yes", "rate": "2.5"}
+    bodies = [(1, json.dumps(event)), (1, json.dumps(event)), (None, json.dumps(event)), (None, json.dumps(event)),
+              (2, json.dumps(event | {"rate": True, "label": 7})), (3, "[1]"), (4, None), (5, "{}")]
+    spark.createDataFrame([(k, None, None, b) for k, b in bodies], REQUEST_SCHEMA_DDL).write.parquet(str(tmp_path / "forensic_requests.parquet"))
+    spark.createDataFrame([("10.0.0.1", "Monitor")], "device_ip string, device_type string").write.parquet(
+        str(tmp_path / "device_inventory.parquet"))
+
+    checked = validate_events(spark.read.parquet(str(tmp_path / "forensic_requests.parquet")))
+    assert {r.request_id: r.errors for r in checked.collect()} == {
+        None: [], 1: [], 2: ["label", "rate"], 3: ["body"], 4: ["body"], 5: EVENT_FIELDS}
+    points = forensic_event_ingest(spark, str(tmp_path))
+    assert sorted((r.request_id or 0, r.device_type, r.rate, r.is_anomaly) for r in points.collect()) == [
+        (0, "Monitor", 2.5, 1), (1, "Monitor", 2.5, 1)]
+    assert points._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
