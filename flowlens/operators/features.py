prepare_row_features: split flows without shuffling the table

Symptom: prepare_row_features wrote 439 MB and read 473 MB of shuffle data for 0.02 GB of flows.
Evidence: the plan had 7 sort-merge joins, 21 windows and 41 exchanges: each of the passes that fit medians, scales and correlations ranked all flows anew and moved every column twice to do so.
Fix: stratified_split first looks up the last flow of each part, one row per label, ranking only the ids near these places; each flow is then compared with them where it lies. Where rows with one flow_id fall into two parts, all flows are ranked as before.
Effect: at 1 GB of input CPU 961 -> 602 s, shuffle 4.33 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.52 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 138 -> 67 MB; at 6 GB of input CPU 3401 -> 2174 s, shuffle 25.47 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 8.12 -> 9.12 GB, longest task 46 -> 64 s, peak JVM execution memory of a task 252 -> 67 MB; with hot keys, at 1 GB of input CPU 1030 -> 673 s, shuffle 4.33 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 1.52 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 138 -> 67 MB.

@@ -7,9 +7,13 @@ tables and streams.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
+from functools import reduce
+from itertools import accumulate
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowlens.functions.hashing import HASH_SPACE, row_hash
@@ -45,11 +49,14 @@ def sample_rows(df: DataFrame, fraction: float = 0.4, seed: int = 42, key: str =
     return df.withColumn("h", h).filter(F.col("h") < F.lit(fraction * HASH_SPACE))
 
 
-def hash_rank(df: DataFrame, cls: str, seed: int = 42, key: str = "flow_id") -> DataFrame:
+def hash_rank(df: DataFrame, cls: str, seed: int = 42, key: str = "flow_id",
+              near: Callable[[Column], list[Column]] | None = None) -> DataFrame:
     """0-based rank of each row within its class by (hash, key), with the class size ``_m``.
 
     Two levels: rows are counted per (class, hash bucket), bucket offsets come from a
     running sum over that small table, and only a bucket's rows are sorted together.
+    ``near`` gives ranks for a class size: then only the rows of the buckets that hold these
+    ranks are returned, and no other row is shuffled.
     """
     h = row_hash(key, seed)
     rows = df.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), HASH_BUCKET_BITS))
@@ -58,9 +65,12 @@ def hash_rank(df: DataFrame, cls: str, seed: int = 42, key: str = "flow_id") ->
     whole = Window.partitionBy(cls)
     buckets = buckets.select(F.col(cls).alias("_cls"), "_bucket",
                              F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"),
-                             F.sum("_bn").over(whole).alias("_m"))
+                             F.sum("_bn").over(whole).alias("_m"), "_bn")
+    if near:
+        held = [(F.col("_off") <= rank) & (rank < F.col("_off") + F.col("_bn")) for rank in near(F.col("_m"))]
+        buckets = F.broadcast(buckets.where(reduce(or_, held)))         # one per class and rank
     joined = rows.join(buckets, rows[cls].eqNullSafe(buckets["_cls"]) & (rows["_bucket"] == buckets["_bucket"])) \
-        .drop(buckets["_bucket"]).drop("_cls")
+        .drop(buckets["_bucket"]).drop("_cls", "_bn")
     inner = Window.partitionBy(cls, "_bucket").orderBy("_h", key)
     return joined.withColumn("_rank", F.col("_off") + F.row_number().over(inner) - 1).drop("_off", "_bucket")
 
@@ -68,17 +78,41 @@ def hash_rank(df: DataFrame, cls: str, seed: int = 42, key: str = "flow_id") ->
 def stratified_split(df: DataFrame, weights=(0.70, 0.15, 0.15), by: F.Column | str | None = "label",
                      seed: int = 42) -> DataFrame:
     """Per class (null its own class), rows ordered by (hash, flow_id): the first floor(w0 m) train,
-    the next floor(w1 m) validation, the rest test (two weights: train and test)."""
+    the next floor(w1 m) validation, the rest test (two weights: train and test).
+
+    The last flow of each part is looked up first, one row per class; every row is then compared with these
+    where it lies, so the table itself isn't shuffled, however often the split is read.
+    """
     cls = F.col(by) if isinstance(by, str) else (F.lit("all") if by is None else by)
-    ranked = hash_rank(df.withColumn("_class", cls), "_class", seed)
-    r, m = F.col("_rank"), F.col("_m")
-    n0 = F.floor(m * F.lit(Decimal(str(weights[0]))))
-    if len(weights) == 2:
-        split = F.when(r < n0, "train").otherwise("test")
+    parts = ["train", "test"] if len(weights) == 2 else ["train", "validation", "test"]
+
+    def sizes(m: Column) -> list[Column]:
+        """Rows of a class up to the end of each part but the last."""
+        shares = [F.floor(m * F.lit(Decimal(str(w)))) for w in weights[:len(parts) - 1]]
+        return list(accumulate(shares))
+
+    rows = df.withColumn("_class", cls)
+    ids = hash_rank(rows.select("_class", "flow_id"), "_class", seed, near=lambda m: [n - 1 for n in sizes(m)])
+    place, rank = F.struct("_h", "flow_id"), F.col("_rank")
+    ends, shared = [], []
+    for k, n in enumerate(sizes(F.col("_m"))):
+        end = F.max(F.when(rank < n, place))
+        ends.append(end.alias(f"_end{k}"))
+        shared.append(F.coalesce(end == F.min(F.when(rank >= n, place)), F.lit(False)))
+    found = ids.groupBy(F.col("_class").alias("_cls")).agg(*ends, reduce(or_, shared).alias("_shared")).toArrow()
+
+    if any(found["_shared"].to_pylist()):           # rows with one flow_id lie in two parts: only ranks tell them apart
+        placed = hash_rank(rows, "_class", seed)
+        later = [rank >= n for n in sizes(F.col("_m"))]
     else:
-        n1 = F.floor(m * F.lit(Decimal(str(weights[1]))))
-        split = F.when(r < n0, "train").when(r < n0 + n1, "validation").otherwise("test")
-    return ranked.withColumn("new_split", split).drop("_h", "_rank", "_m", "_class")
+        known = df.sparkSession.createDataFrame(found)
+        placed = rows.where(F.col("flow_id").isNotNull()).withColumn("_h", row_hash("flow_id", seed)) \
+            .join(known, F.col("_class").eqNullSafe(F.col("_cls")), "left")
+        later = [F.coalesce(place > F.col(f"_end{k}"), F.lit(True)) for k in range(len(ends))]
+    split = F.lit(parts[0])
+    for part, reached in zip(parts[1:], later):
+        split = F.when(reached, part).otherwise(split)
+    return placed.withColumn("new_split", split).select(*df.columns, "new_split")
 
 
 def one_class_split(df: DataFrame, seed: int = 42) -> DataFrame:
