@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.features import stratified_split
 from flowlens.operators.quantiles import exact_quantiles
+from flowlens.operators.recipes import prepare_forest
 from flowlens.plans import scoring
 from flowlens.sources.tables import flow_samples
 
@@ -54,6 +55,18 @@ def test_split_leaves_the_table_where_it_is(spark, sf001):
     assert "hashpartitioning" not in plan and "Window" not in plan
 
 
+def test_forest_preparation_leaves_the_flows_where_they_are(spark, sf001):
+    """Made-up labels and ids: a null label is an attack, and a flow without an id is left out."""
+    flows = flow_samples(spark, sf001).withColumn("label", F.when(F.col("flow_id") % 3 > 0, F.col("label"))) \
+        .withColumn("flow_id", F.when(F.col("flow_id") % 50 > 0, F.col("flow_id")))
+    table = prepare_forest(flows).table
+    parts = {r.flow_id: (r.split, r.attack) for r in table.collect()}
+    classes = [(r.flow_id, int("benign" not in (r.label or "").lower())) for r in flows.select("flow_id", "label").collect()]
+    assert sorted((k, part) for k, (part, _) in parts.items()) == parts_by_rank(classes, (0.8, 0))
+    assert all(parts[k][1] == attack for k, attack in classes if k is not None)
+    assert "hashpartitioning" not in table._jdf.queryExecution().executedPlan().toString()
+
+
 def test_default_detector_passes_most_benign_traffic(spark, sf001):
     scored = scoring.live_flow_scoring(spark, sf001)
     row = scored.where("upper(trim(label)) = 'BENIGN'").agg(F.avg(F.col("predicted_anomaly").cast("string").eqNullSafe("true").cast("int"))).first()
